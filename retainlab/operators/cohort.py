@@ -68,10 +68,12 @@ def cohort_members(
     install_date=None,
     app: str | None = None,
     language: str | None = None,
+    date_range: tuple | None = None,
 ) -> DataFrame:
     """Cohort members: clean install rows on a store platform with ``bias = 'true'``.
 
-    ``install_date``, ``app`` and ``language`` narrow the cohort when given;
+    ``install_date``, ``date_range`` (inclusive), ``app`` and ``language``
+    narrow the cohorts when given;
     comparisons are exact, so case and blanks matter and NULL never matches.
     Filters on key columns sit before the grouping so they reach the scan.
     """
@@ -80,6 +82,8 @@ def cohort_members(
     cond &= F.col("user_id").isNotNull()
     if install_date is not None:
         cond &= _eq("install_date", as_date(install_date))
+    if date_range is not None:
+        cond &= F.col("install_date").between(F.lit(as_date(date_range[0])), F.lit(as_date(date_range[1])))
     if app is not None:
         cond &= _eq("app_name", app)
     if language is not None:

@@ -40,16 +40,20 @@ def cohort_events(
     days: int = WINDOW_DAYS,
     value_filters: bool = True,
     last_day: int | None = None,
+    date_range: tuple | None = None,
 ) -> DataFrame:
     """Unified events narrowed to what the given cohort(s) can use.
 
-    For one install date the scan is bounded to ``[D, D + last_day]``.
+    For install dates from ``S`` to ``E`` the scan is bounded to
+    ``[S, E + last_day]`` (``last_day`` defaults to the end of week two).
     """
     kw: dict = {"app": app, "language": language}
     if install_date is not None:
-        d = as_date(install_date)
-        kw["start_date"] = d
-        kw["end_date"] = d + dt.timedelta(days=(2 * days - 1) if last_day is None else last_day)
+        date_range = (install_date, install_date)
+    if date_range is not None:
+        span = (2 * days - 1) if last_day is None else last_day
+        kw["start_date"] = as_date(date_range[0])
+        kw["end_date"] = as_date(date_range[1]) + dt.timedelta(days=span)
     return event_ops.unified_events(logs, value_filters=value_filters, **kw)
 
 
@@ -61,10 +65,12 @@ def build_reports(
     app: str | None = None,
     language: str | None = None,
     days: int = WINDOW_DAYS,
+    date_range: tuple | None = None,
 ) -> DataFrame:
-    """Report rows for the cohorts selected by the optional date, app and language."""
-    members = cohort_ops.cohort_members(installs, install_date=install_date, app=app, language=language)
-    events = cohort_events(logs, install_date=install_date, app=app, language=language, days=days)
+    """Report rows for the cohorts selected by the optional date (or inclusive
+    date range), app and language."""
+    members = cohort_ops.cohort_members(installs, install_date=install_date, app=app, language=language, date_range=date_range)
+    events = cohort_events(logs, install_date=install_date, app=app, language=language, days=days, date_range=date_range)
     return feature_ops.member_reports(feature_ops.player_activity(events), members, days=days)
 
 

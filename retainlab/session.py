@@ -43,3 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root for a job's own durable tables."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def materialize(df):
+    """Cut the lineage of a frame that iterative jobs scan repeatedly.
+
+    The rows are written to the session's checkpoint folder, so a lost
+    executor costs a re-read, not a recomputation of the whole build.
+    """
+    return df.checkpoint(eager=True)
