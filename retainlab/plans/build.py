@@ -150,7 +150,7 @@ def union_events_job(spark, data_dir, *, app=DEFAULT_APP, language=DEFAULT_LANGU
     return event_ops.union_events(events, _members(spark, data_dir, None, app, language), days=days)
 
 
-def cohort_build_all_job(spark, data_dir, *, days=WINDOW_DAYS):
+def cohort_build_all_rows(spark, data_dir, *, days=WINDOW_DAYS):
     """Report rows for every install date, app and language in one pass over each log."""
     return build_reports(load_installs(spark, data_dir), load_logs(spark, data_dir), days=days)
 
@@ -160,7 +160,7 @@ def app_reports(spark, data_dir, *, app=DEFAULT_APP, language=DEFAULT_LANGUAGE,
     return build_reports(load_installs(spark, data_dir), load_logs(spark, data_dir), app=app, language=language, days=days)
 
 
-def retention_table_job(spark, data_dir, *, install_date=DEFAULT_DATE, app=DEFAULT_APP, language=DEFAULT_LANGUAGE, days=WINDOW_DAYS):
+def retention_table_rows(spark, data_dir, *, install_date=DEFAULT_DATE, app=DEFAULT_APP, language=DEFAULT_LANGUAGE, days=WINDOW_DAYS):
     """One cohort's report: week-one features and week-two return time per new player."""
     return build_reports(
         load_installs(spark, data_dir),
