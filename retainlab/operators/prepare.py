@@ -37,6 +37,32 @@ def prepare_features(reports: DataFrame) -> DataFrame:
     return out.na.drop(subset=FEATURES).select(*PREPARED_COLUMNS)
 
 
+def report_features():
+    """The seven model features computed straight from report columns, with the
+    same defaults and encoders as :func:`prepare_features`, as an array of
+    doubles. Lets stored rows be predicted without rewriting their columns."""
+    enjoy = (
+        F.when(F.col("enjoy_status").isNull(), F.lit(-1))
+        .when(F.col("enjoy_status") == ENJOY_YES, F.lit(1))
+        .otherwise(F.lit(0))
+    )
+    cols = [
+        F.coalesce(F.col("level_max"), F.lit(FILL_DEFAULTS["level_max"])),
+        F.col("load_days"),
+        F.col("challenge_gids"),
+        F.col("challenge_games"),
+        F.coalesce(F.col("coin_after"), F.lit(FILL_DEFAULTS["coin_after"])),
+        enjoy,
+        F.col("first_iap_date").isNotNull().cast("int"),
+    ]
+    return F.array(*[c.cast("double") for c in cols])
+
+
+def report_label():
+    """1 when the member returned in week two, else 0."""
+    return F.col("retention_ts").isNotNull().cast("int")
+
+
 def assemble_features(prepared: DataFrame) -> DataFrame:
     """The seven features as an array of doubles, in model order, plus the label."""
     return prepared.select(

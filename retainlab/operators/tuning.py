@@ -113,16 +113,22 @@ def grid_search_cv(
     depths=GRID_DEPTHS,
     leaf_caps=GRID_LEAF_CAPS,
     n_folds: int = N_FOLDS,
-) -> DataFrame:
+    with_refit: bool = False,
+):
     """Mean and population std of train and test AUC per candidate, with rank.
 
     ``folded`` holds ``features``, ``label`` and ``fold`` and should be
     materialised: it is scanned once per tree level and once for the counts.
+    With ``with_refit`` a further tree on all rows grows in the same pass and
+    ``(grid, full_tree)`` is returned; any candidate is then a cut of it.
     """
     ids = F.array(*[F.lit(i) for i in range(n_folds)])
-    # Each row trains the trees of the folds it is not in.
-    train = folded.withColumn("tree", F.explode(F.filter(ids, lambda t: t != F.col("fold"))))
-    full = tree_ops.grow(train, max_depth=max(depths), tree_col="tree")
+    # Each row trains the trees of the folds it is not in (and the all-rows tree).
+    grow_ids = F.array(*[F.lit(i) for i in range(n_folds + (1 if with_refit else 0))])
+    train = folded.withColumn("tree", F.explode(F.filter(grow_ids, lambda t: t != F.col("fold"))))
+    grown = tree_ops.grow(train, max_depth=max(depths), tree_col="tree")
+    refit = grown.pop(n_folds, {}) if with_refit else None
+    full = grown
 
     # Rows counted per full-tree leaf, on both sides of every fold's tree.
     sides = folded.withColumn("tree", F.explode(ids)).withColumn(
@@ -147,7 +153,7 @@ def grid_search_cv(
     # A full-tree leaf falls in the one candidate leaf that is its ancestor.
     max_d = max(depths)
     anc = counts.withColumn(
-        "anc", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_d)), lambda k: F.shiftright(F.col("leaf"), k)))
+        "anc", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_d)), lambda k: F.floor(F.col("leaf") / F.pow(F.lit(2.0), k)).cast("long")))
     ).where(F.col("anc") >= 1)
     joined = anc.join(leaves.withColumnRenamed("leaf", "anc"), ["tree", "anc"], "inner")
     per_score = joined.groupBy("max_depth", "max_leaf_nodes", "tree", "side", "score").agg(
@@ -162,7 +168,8 @@ def grid_search_cv(
     )
     # One small window over the 64 candidate rows.
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("mean_test_score")))
-    return summary.withColumn("rank_test_score", rank.cast("int")).select(*GRID_SCHEMA)
+    grid = summary.withColumn("rank_test_score", rank.cast("int")).select(*GRID_SCHEMA)
+    return (grid, refit) if with_refit else grid
 
 
 def top_results(grid: DataFrame, n: int = 5) -> DataFrame:

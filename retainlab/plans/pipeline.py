@@ -102,9 +102,14 @@ def retrain(spark, reports: DataFrame, registry: ModelRegistry, *, app: str, lan
     if n == 0:
         return None
     folded = materialize(tuning.stratified_folds(split.where(F.col("split") == "train"), MEMBER_KEY))
-    best = tuning.top_results(tuning.grid_search_cv(spark, folded), 1).first()
+    grid, full = tuning.grid_search_cv(spark, folded, with_refit=True)
+    best = tuning.top_results(grid, 1).first()
+    if best is None or not full:
+        return None
     depth, cap = int(best["max_depth"]), int(best["max_leaf_nodes"])
-    tree = tuning.fit(split.where(F.col("split") == "train"), max_depth=depth, max_leaf_nodes=cap) or tree_ops.BOOTSTRAP_TREE
+    # The refit on the whole training split is a best-first cut of the tree
+    # grown alongside the fold trees.
+    tree = tree_ops.best_first(full, cap, depth)
     rep = tuning.fit_report(tree, split).first()
     row = registry.register(
         tree,
@@ -172,10 +177,12 @@ class RunContext:
         return build_reports(self.installs, self.logs, app=self.app, language=self.language, days=self.days, date_range=(start, end))
 
 
-def _predict(tree, prepared: DataFrame) -> DataFrame:
+def _predict(tree, rows: DataFrame) -> DataFrame:
+    """Report rows with ``retention_predict`` from ``tree`` (NULL without a model);
+    the stored columns themselves are left as built."""
     if tree is None:
-        return prepared.withColumn("retention_predict_m", F.lit(None).cast("int"))
-    return predict_with(tree, prepared)
+        return rows.withColumn("retention_predict", F.lit(None).cast("int"))
+    return rows.withColumn("retention_predict", tree_ops.predict_column(tree, prep_ops.report_features()))
 
 
 def daily_run(ctx: RunContext, install_date, run_date) -> tuple:
@@ -185,30 +192,27 @@ def daily_run(ctx: RunContext, install_date, run_date) -> tuple:
     if stage == "skip":
         return (d, stage, None, None, None, None, None)
     built = materialize(ctx.reports(d, d))
-    prepared = prep_ops.prepare_features(built)
     current = ctx.registry.latest(ctx.app, ctx.language)
     tree = current[1] if current else None
-    retrained = False
     if tree is None:
         trained = retrain(ctx.spark, ctx.reports(*training_window(d)), ctx.registry, app=ctx.app, language=ctx.language, install_date=d)
         tree = trained[1] if trained else None
-    scored = _predict(tree, prepared)
+    rows = _predict(tree, built)
     acc = fomr = gate = None
+    retrained = False
     if stage == "score":
+        scored = rows.withColumn("_actual", prep_ops.report_label())
         m = metric_ops.with_gate(
-            metric_ops.score_rates(metric_ops.confusion_counts(scored, [], LABEL, "retention_predict_m"))
+            metric_ops.score_rates(metric_ops.confusion_counts(scored, [], "_actual", "retention_predict"))
         ).first()
         acc, fomr, gate = m["accuracy"], m["false_omission_rate"], m["gate_passed"]
         if not gate:
             trained = retrain(ctx.spark, ctx.reports(*training_window(d)), ctx.registry, app=ctx.app, language=ctx.language, install_date=d)
             retrained = True
             if trained:
-                scored = _predict(trained[1], prepared)
-    else:
-        retrained = False
-    rows = scored.withColumn("retention_predict", F.col("retention_predict_m")).select(*REPORT_COLUMNS)
-    n = ctx.store.replace_slice(rows, d, ctx.app, ctx.language, built_on=r, job="daily_run")
-    return (d, stage, n, acc, fomr, gate, retrained if stage == "score" else False)
+                rows = _predict(trained[1], built)
+    n = ctx.store.replace_slice(rows.select(*REPORT_COLUMNS), d, ctx.app, ctx.language, built_on=r, job="daily_run")
+    return (d, stage, n, acc, fomr, gate, retrained)
 
 
 def _context(spark, data_dir, root, app, language, *, seed=True, days=WINDOW_DAYS) -> RunContext:
@@ -292,7 +296,7 @@ def retrain_job(spark, data_dir, *, install_date=DEFAULT_TRAIN_DATE, app=DEFAULT
     if trained is None:
         return spark.createDataFrame([], ctx.registry.entries().select(*REGISTRY_COLUMNS).schema)
     row, tree = trained
-    rows = predict_with(tree, prep_ops.prepare_features(ctx.reports(d, d)), out="retention_predict").select(*REPORT_COLUMNS)
+    rows = _predict(tree, ctx.reports(d, d)).select(*REPORT_COLUMNS)
     ctx.store.replace_slice(rows, d, app, language, job="retrain")
     return ctx.registry.entries().where(F.col("model_id") == row["model_id"]).select(*REGISTRY_COLUMNS)
 
@@ -382,7 +386,7 @@ def rebuild_matured_cohorts_job(spark, data_dir, *, run_date="2026-05-20", app=D
     dates = [x["install_date"] for x in members.select("install_date").distinct().collect()]
 
     def with_predictions(rows):
-        return predict_with(tree_ops.BOOTSTRAP_TREE, prep_ops.prepare_features(rows), out="retention_predict").select(*REPORT_COLUMNS)
+        return _predict(tree_ops.BOOTSTRAP_TREE, rows).select(*REPORT_COLUMNS)
 
     built_on = {d: d + dt.timedelta(days=first_day) for d in dates}
     store.replace_slices(with_predictions(before), [(d, app, language) for d in dates], built_on=built_on, job="first_build")
