@@ -103,36 +103,42 @@ def fixed_tree(feature: str, threshold: float, left: int, right: int, features=F
 BOOTSTRAP_TREE = fixed_tree("load_days", 4.5, 0, 1)
 
 
-def _split_arrays(trees: dict[int, Tree], space: int) -> tuple[Column, Column]:
-    """Split feature (1-based, 0 at leaves) and threshold per ``tree * space + node``."""
-    size = (max(trees) + 1) * space if trees else space
-    feats, thrs = [0] * size, [0.0] * size
-    for tid, tree in trees.items():
-        for nid, node in tree.items():
+def _split_arrays(trees: dict[int, Tree], space: int) -> tuple[Column, Column, Column]:
+    """Split keys (``tree * space + node``), their feature (1-based) and threshold,
+    as three aligned literal arrays holding only the split nodes."""
+    keys, feats, thrs = [], [], []
+    for tid in sorted(trees):
+        for nid in sorted(trees[tid]):
+            node = trees[tid][nid]
             if node.feature is not None:
-                feats[tid * space + nid] = node.feature + 1
-                thrs[tid * space + nid] = float(node.threshold)
-    return F.array(*[F.lit(v) for v in feats]), F.array(*[F.lit(v) for v in thrs])
+                keys.append(tid * space + nid)
+                feats.append(node.feature + 1)
+                thrs.append(float(node.threshold))
+    return (
+        F.array(*[F.lit(k).cast("long") for k in keys]),
+        F.array(*[F.lit(v) for v in feats]),
+        F.array(*[F.lit(v) for v in thrs]),
+    )
 
 
 def route(trees: dict[int, Tree], features: Column, tree_id: Column, depth: int) -> Column:
     """Node id a row reaches after at most ``depth`` splits (it stops at leaves).
 
     One ``aggregate`` over the levels keeps the running node id in a lambda
-    variable, and split lookups are positional array reads, so the expression
-    grows linearly with depth and costs O(depth) per row.
+    variable; each level looks the node up among the split nodes only, so the
+    plan holds one literal per split and grows linearly with depth.
     """
     if depth <= 0 or not any(n.feature is not None for t in trees.values() for n in t.values()):
         return F.lit(1).cast("long")
-    space = 1 << (depth + 1)
-    fa, ta = _split_arrays(trees, space)
-    base = tree_id.cast("long") * space + 1
+    space = NODE_SPACE
+    ka, fa, ta = _split_arrays(trees, space)
+    base = tree_id.cast("long") * space
 
     def step(node, _k):
-        idx = base + node
-        f = F.element_at(fa, idx.cast("int"))
-        go_right = (F.element_at(features, F.greatest(f, F.lit(1))) > F.element_at(ta, idx.cast("int"))).cast("long")
-        return F.when(f > 0, node * 2 + go_right).otherwise(node)
+        pos = F.array_position(ka, base + node).cast("int")
+        f = F.when(pos > 0, F.element_at(fa, F.greatest(pos, F.lit(1))))
+        go_right = (F.element_at(features, F.coalesce(f, F.lit(1))) > F.element_at(ta, F.greatest(pos, F.lit(1)))).cast("long")
+        return F.when(f.isNotNull(), node * 2 + go_right).otherwise(node)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(1).cast("long"), step)
 
@@ -170,7 +176,12 @@ def predict_column(tree: Tree, features: Column) -> Column:
 
 
 def _best_splits(hist: DataFrame) -> DataFrame:
-    """Per (tree, node): class totals and the best split among all candidates."""
+    """Per (tree, node) with a candidate: the best split and its left-side counts.
+
+    Running class sums over the distinct values of each (tree, node, feature)
+    score every midpoint; ``min`` over (impurity, feature, threshold) picks the
+    best with the tie rules, as a mergeable aggregate.
+    """
     part = Window.partitionBy("tree", "node", "f")
     run = part.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     h = (
@@ -181,27 +192,24 @@ def _best_splits(hist: DataFrame) -> DataFrame:
         .withColumn("t1", F.sum("n1").over(part))
     )
     l0, l1 = F.col("l0").cast("double"), F.col("l1").cast("double")
-    r0, r1 = F.col("t0") - F.col("l0"), F.col("t1") - F.col("l1")
-    r0, r1 = r0.cast("double"), r1.cast("double")
+    r0 = (F.col("t0") - F.col("l0")).cast("double")
+    r1 = (F.col("t1") - F.col("l1")).cast("double")
     nl, nr = l0 + l1, r0 + r1
     purity = (l0 * l0 + l1 * l1) / nl + (r0 * r0 + r1 * r1) / nr
-    cand = (
-        h.where(F.col("nxt").isNotNull())
-        .withColumn("threshold", (F.col("v") + F.col("nxt")) / 2.0)
-        .withColumn("impurity", F.round(1.0 - purity / (nl + nr), TIE_DECIMALS))
-    )
-    best = (
-        cand.withColumn(
-            "rk",
-            F.row_number().over(Window.partitionBy("tree", "node").orderBy("impurity", "f", "threshold")),
-        )
-        .where(F.col("rk") == 1)
-        .select("tree", "node", "f", "threshold", "impurity")
+    cand = h.where(F.col("nxt").isNotNull()).select(
+        "tree",
+        "node",
+        F.struct(
+            F.round(1.0 - purity / (nl + nr), TIE_DECIMALS).alias("impurity"),
+            F.col("f"),
+            ((F.col("v") + F.col("nxt")) / 2.0).alias("threshold"),
+            F.col("l0"),
+            F.col("l1"),
+            F.col("t0"),
+            F.col("t1"),
+        ).alias("s"),
     )
-    totals = hist.where(F.col("f") == 1).groupBy("tree", "node").agg(
-        F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
-    )
-    return totals.join(best, ["tree", "node"], "left")
+    return cand.groupBy("tree", "node").agg(F.min("s").alias("s")).select("tree", "node", "s.*")
 
 
 def grow(
@@ -214,36 +222,45 @@ def grow(
 ) -> dict[int, Tree]:
     """Grow the full depth-limited tree of every ``tree_col`` value (0 if none).
 
-    ``data`` should be materialised (checkpointed or cached) by the caller:
-    it is scanned once per level.
+    Each level scans only the rows of nodes that can still split (both labels
+    present); a child's class counts come from its parent's chosen split, so
+    the level at the depth limit is never scanned. ``data`` should be
+    materialised by the caller: it is scanned once per level.
     """
     tid = F.col(tree_col).cast("int") if tree_col else F.lit(0)
     base = data.select(tid.alias("tree"), F.col(features_col).alias("x"), F.col(label_col).cast("int").alias("y"))
-    trees: dict[int, Tree] = {}
-    for depth in range(max_depth + 1):
-        at_level = with_route(base, trees, "x", F.col("tree"), depth).where(F.col("node") >= (1 << depth))
+    roots = base.groupBy("tree").agg(
+        F.sum((F.col("y") == 0).cast("long")).alias("n0"), F.sum((F.col("y") == 1).cast("long")).alias("n1")
+    ).collect()
+    trees: dict[int, Tree] = {int(r["tree"]): {1: Node(1, int(r["n0"]), int(r["n1"]))} for r in roots}
+    frontier = {(t, 1) for t, tr in trees.items() if tr[1].n0 and tr[1].n1}
+    for depth in range(max_depth):
+        if not frontier:
+            break
+        keys = sorted(t * NODE_SPACE + n for t, n in frontier)
+        at_level = with_route(base, trees, "x", F.col("tree"), depth).where(
+            (F.col("tree").cast("long") * NODE_SPACE + F.col("node")).isin(keys)
+        )
         hist = (
             at_level.select("tree", "node", "y", F.posexplode("x").alias("f0", "v"))
-            .withColumn("f", F.col("f0") + 1)
-            .groupBy("tree", "node", "f", "v")
+            .groupBy("tree", "node", (F.col("f0") + 1).alias("f"), "v")
             .agg(
                 F.sum((F.col("y") == 0).cast("long")).alias("n0"),
                 F.sum((F.col("y") == 1).cast("long")).alias("n1"),
             )
         )
-        rows = _best_splits(hist).collect()
-        if not rows:
-            break
-        grew = False
-        for r in rows:
+        nxt = set()
+        for r in _best_splits(hist).collect():
             t, nid = int(r["tree"]), int(r["node"])
-            n = Node(nid, int(r["n0"]), int(r["n1"]))
-            if depth < max_depth and n.n0 > 0 and n.n1 > 0 and r["f"] is not None:
-                n = replace(n, feature=int(r["f"]) - 1, threshold=float(r["threshold"]), child_impurity=float(r["impurity"]))
-                grew = True
-            trees.setdefault(t, {})[nid] = n
-        if not grew:
-            break
+            n = trees[t][nid]
+            trees[t][nid] = replace(n, feature=int(r["f"]) - 1, threshold=float(r["threshold"]), child_impurity=float(r["impurity"]))
+            l0, l1 = int(r["l0"]), int(r["l1"])
+            left, right = Node(2 * nid, l0, l1), Node(2 * nid + 1, n.n0 - l0, n.n1 - l1)
+            for child in (left, right):
+                trees[t][child.node_id] = child
+                if child.n0 and child.n1:
+                    nxt.add((t, child.node_id))
+        frontier = nxt
     return trees
 
 
