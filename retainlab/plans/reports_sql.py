@@ -108,3 +108,18 @@ SELECT d.install_date, coalesce(l.late_rows, 0)::BIGINT AS late_rows,
 FROM (SELECT DISTINCT install_date FROM mem) d
 LEFT JOIN late l USING (install_date)
 LEFT JOIN diff x USING (install_date)"""
+
+# Return rate per install date, app, language and normalised country.
+RETENTION_BY_NATION_SQL = report_sql(
+    "",
+    """SELECT install_date, app_name, puzzle_language, coalesce(upper(trim(first_nation)), 'UNKNOWN') AS nation,
+       count(*) AS players, count(retention_ts) AS retained, count(retention_ts) / count(*)::DOUBLE AS retention_rate
+FROM report GROUP BY ALL""",
+)
+
+# Rows per log and arrival delay in days.
+ARRIVAL_DELAY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS log, date_diff('day', CAST(ts AS DATE), CAST(recv_ts AS DATE))::INTEGER AS delay_days, count(*) AS n
+FROM {t} GROUP BY ALL"""
+    for t in LOGS
+)
