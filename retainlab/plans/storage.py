@@ -129,6 +129,7 @@ class ReportStore:
         rows = rows.select(*REPORT_COLUMNS)
         (
             rows.repartition(*REPORT_PARTITIONS)
+            .sortWithinPartitions(*REPORT_PARTITIONS, "user_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*REPORT_PARTITIONS)

@@ -125,16 +125,25 @@ class CohortStreamState:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch = batch.persist()
+        self._held = [batch]
         try:
             self._process(spark, batch)
         finally:
-            batch.unpersist()
+            for df in self._held:
+                df.unpersist()
+            self._held = []
+
+    def _hold(self, df: DataFrame) -> DataFrame:
+        """Cache a frame for the rest of this batch; released when the batch ends."""
+        df = df.persist()
+        self._held.append(df)
+        return df
 
     def _process(self, spark, batch):
         days = self.days
         # 1. New distinct observation events.
         obs = event_ops.normalised_events(batch, self.members, days=days).distinct()
-        obs = obs.persist()
+        obs = self._hold(obs)
         dates = [r[0] for r in obs.select("install_date").distinct().collect()]
         if dates:
             old = self.events().where(F.col("install_date").isin(dates))
@@ -145,7 +154,7 @@ class CohortStreamState:
 
         # 2. First returns, merged with min.
         back = event_ops.member_events(batch.where(F.col("ret_ok")), self.members.select(*MEMBER_KEY), first_day=days, last_day=2 * days - 1)
-        new_ret = back.groupBy(*MEMBER_KEY).agg(F.min("ts").alias("retention_ts")).persist()
+        new_ret = self._hold(back.groupBy(*MEMBER_KEY).agg(F.min("ts").alias("retention_ts")))
         rdates = [r[0] for r in new_ret.select("install_date").distinct().collect()]
         if rdates:
             merged = (
@@ -153,7 +162,7 @@ class CohortStreamState:
                 .groupBy(*MEMBER_KEY).agg(F.min("retention_ts").alias("retention_ts"))
             )
             _overwrite_dates(merged, self.returns_path)
-        touched = touched.unionByName(new_ret.select(*MEMBER_KEY)).distinct().persist()
+        touched = self._hold(touched.unionByName(new_ret.select(*MEMBER_KEY)).distinct())
         all_dates = sorted(set(dates) | set(rdates))
 
         # 3. Report rows of the touched members, recomputed from the state.

@@ -1,0 +1,80 @@
+"""Every job that has a relational statement of its result is compared with it,
+on the sf0.01 tables and on the odd-rows copy."""
+
+import pytest
+
+from helpers import assert_same_rows
+from retainlab.plans import (
+    build,
+    build_sql,
+    ingest,
+    ingest_sql,
+    jobs,
+    modeling,
+    modeling_sql,
+    params,
+    pipeline,
+    pipeline_sql,
+    reports,
+    reports_sql,
+)
+
+PAIRS = [
+    (jobs.retention_table_job, build_sql.RETENTION_TABLE_SQL),
+    (jobs.install_validation_job, build_sql.INSTALL_VALIDATION_SQL),
+    (build.cohort_select_job, build_sql.COHORT_SELECT_SQL),
+    (build.event_prefilter_job, build_sql.EVENT_PREFILTER_SQL),
+    (build.events_play_level_job, build_sql.EVENTS_PLAY_LEVEL_SQL),
+    (build.events_challenge_job, build_sql.EVENTS_CHALLENGE_SQL),
+    (build.events_coin_gain_job, build_sql.EVENTS_COIN_GAIN_SQL),
+    (build.events_coin_cost_job, build_sql.EVENTS_COIN_COST_SQL),
+    (build.events_hint_job, build_sql.EVENTS_HINT_SQL),
+    (build.events_video_hint_job, build_sql.EVENTS_VIDEO_HINT_SQL),
+    (build.events_reward_video_job, build_sql.EVENTS_REWARD_VIDEO_SQL),
+    (build.events_enjoy_tap_job, build_sql.EVENTS_ENJOY_TAP_SQL),
+    (build.union_events_job, build_sql.UNION_EVENTS_SQL),
+    (build.feature_aggregates_job, build_sql.FEATURE_AGGREGATES_SQL),
+    (build.last_state_job, build_sql.LAST_STATE_SQL),
+    (build.first_return_by_source_job, build_sql.FIRST_RETURN_BY_SOURCE_SQL),
+    (build.first_return_job, build_sql.FIRST_RETURN_SQL),
+    (reports.retention_rates_by_cohort_job, reports_sql.RETENTION_RATES_BY_COHORT_SQL),
+    (reports.iap_leakage_check_job, reports_sql.IAP_LEAKAGE_CHECK_SQL),
+    (reports.cohort_sizes_job, reports_sql.COHORT_SIZES_SQL),
+    (reports.cohort_activity_curve_job, reports_sql.COHORT_ACTIVITY_CURVE_SQL),
+    (reports.duplicate_event_report_job, reports_sql.DUPLICATE_EVENT_REPORT_SQL),
+    (reports.language_mismatch_report_job, reports_sql.LANGUAGE_MISMATCH_REPORT_SQL),
+    (reports.late_events_by_cohort_job, reports_sql.LATE_EVENTS_BY_COHORT_SQL),
+    (reports.retention_by_nation_job, reports_sql.RETENTION_BY_NATION_SQL),
+    (reports.arrival_delay_profile_job, reports_sql.ARRIVAL_DELAY_PROFILE_SQL),
+    (modeling.prepare_features_job, modeling_sql.PREPARE_FEATURES_SQL),
+    (modeling.assemble_features_job, modeling_sql.ASSEMBLE_FEATURES_SQL),
+    (modeling.tree_predict_job, modeling_sql.TREE_PREDICT_SQL),
+    (modeling.prediction_summary_job, modeling_sql.PREDICTION_SUMMARY_SQL),
+    (modeling.roc_auc_job, modeling_sql.ROC_AUC_SQL),
+    (modeling.predict_and_score_job, modeling_sql.PREDICT_AND_SCORE_SQL),
+    (modeling.score_cohorts_job, modeling_sql.SCORE_COHORTS_SQL),
+    (modeling.feature_profile_by_cohort_job, modeling_sql.FEATURE_PROFILE_BY_COHORT_SQL),
+    (pipeline.cohort_maturity_job, modeling_sql.COHORT_MATURITY_SQL),
+    (pipeline.replace_cohort_slice_job, pipeline_sql.REPLACE_COHORT_SLICE_SQL),
+    (pipeline.write_predictions_job, pipeline_sql.WRITE_PREDICTIONS_SQL),
+    (pipeline.append_report_rows_job, pipeline_sql.APPEND_REPORT_ROWS_SQL),
+    (pipeline.rebuild_matured_cohorts_job, pipeline_sql.REBUILD_MATURED_COHORTS_SQL),
+    (params.bound_parameter_query_job, build_sql.COHORT_SELECT_SQL),
+]
+
+SLOW_PAIRS = [
+    (jobs.cohort_build_all_job, build_sql.COHORT_BUILD_ALL_SQL),
+    (pipeline.scan_training_window_job, modeling_sql.SCAN_TRAINING_WINDOW_SQL),
+    (ingest.ingest_event_logs_job, ingest_sql.INGEST_EVENT_LOGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
+def test_job_matches_statement(spark, odd, job, sql):
+    # The odd-rows tables carry the NULLs, repeats and conflicting keys.
+    assert_same_rows(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("job,sql", SLOW_PAIRS, ids=["cohort_build_all", "scan_training_window", "ingest_event_logs"])
+def test_storing_job_matches_statement(spark, sf0001, job, sql):
+    assert_same_rows(job(spark, sf0001), sql, sf0001)
