@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retainlab.functions.columns import as_date, count_if
+from retainlab.functions.columns import as_date, count_if, ratio, round4
 from retainlab.operators import cohort as cohort_ops
 from retainlab.operators import events as event_ops
 from retainlab.operators import features as feature_ops
@@ -37,6 +37,7 @@ from retainlab.plans.build import (
     DEFAULT_DATE,
     DEFAULT_LANGUAGE,
     WINDOW_DAYS,
+    app_reports,
     build_reports,
     load_installs,
     load_logs,
@@ -47,6 +48,19 @@ from retainlab.plans.storage import ReportStore
 from retainlab.schemas import LABEL, MEMBER_KEY, REPORT_COLUMNS
 from retainlab.session import materialize, state_path
 
+DRIFT_SCHEMA = T.StructType(
+    [
+        T.StructField("install_date", T.DateType()),
+        T.StructField("current_model", T.StringType()),
+        T.StructField("previous_model", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("changed", T.LongType()),
+        T.StructField("to_return", T.LongType()),
+        T.StructField("to_churn", T.LongType()),
+        T.StructField("changed_share", T.DoubleType()),
+    ]
+)
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("install_date", T.DateType()),
@@ -326,6 +340,59 @@ def model_load_latest_job(spark, data_dir, *, dates=("2026-04-20", "2026-04-13")
     return picks[0].unionByName(picks[1]).join(nodes, "model_id", "left").drop("model_id")
 
 
+def model_drift(prepared: DataFrame, current: tree_ops.Tree, previous: tree_ops.Tree) -> DataFrame:
+    """Per install date: rows, and how many of them the current tree classes
+    differently from the previous one, split by direction of the change.
+
+    Both trees are generated expressions over the same scan, so the comparison
+    is one pass and one aggregation with map-side partial counts.
+    """
+    scored = predict_with(previous, predict_with(current, prepared, "predict_current"), "predict_previous")
+    cur, prev = F.col("predict_current"), F.col("predict_previous")
+    counts = scored.groupBy("install_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(cur != prev).alias("changed"),
+        count_if((prev == 0) & (cur == 1)).alias("to_return"),
+        count_if((prev == 1) & (cur == 0)).alias("to_churn"),
+    )
+    return counts.withColumn("changed_share", round4(ratio("changed", "rows")))
+
+
+def model_drift_report(prepared: DataFrame, registry: ModelRegistry, *, app: str, language: str, as_of=None) -> DataFrame:
+    """Compare the newest registered tree of an app and language with the one
+    registered before it, over every prepared row; an empty frame when fewer
+    than two trees are registered."""
+    entries = registry.recent_entries(app, language, 2, as_of)
+    if len(entries) < 2:
+        return prepared.sparkSession.createDataFrame([], DRIFT_SCHEMA)
+    current, previous = entries
+    drift = model_drift(prepared, registry.load(current["model_id"]), registry.load(previous["model_id"]))
+    return drift.select(
+        "install_date",
+        F.lit(current["model_name"]).alias("current_model"),
+        F.lit(previous["model_name"]).alias("previous_model"),
+        "rows",
+        "changed",
+        "to_return",
+        "to_churn",
+        "changed_share",
+    )
+
+
+def model_drift_report_job(spark, data_dir, *, dates=("2026-04-13", "2026-04-20"), app=DEFAULT_APP, language=DEFAULT_LANGUAGE,
+                           max_depth=6, max_leaf_nodes=100):
+    """Register a tree for each training date in turn, then report per cohort
+    of the app how many players the newest tree classes differently from the
+    tree before it: the size of the decision change a retrain brings."""
+    root = new_run_root(spark, "model_drift")
+    ctx = _context(spark, data_dir, root, app, language, seed=False)
+    for d in dates:
+        save_model(spark, ctx.reports(*training_window(d)), ctx.registry, app=app, language=language,
+                   install_date=d, max_depth=max_depth, max_leaf_nodes=max_leaf_nodes)
+    prepared = prep_ops.prepare_features(app_reports(spark, data_dir, app=app, language=language))
+    return model_drift_report(prepared, ctx.registry, app=app, language=language)
+
+
 def _store_job(spark, job):
     return ReportStore(spark, new_run_root(spark, job) + "/report")
 

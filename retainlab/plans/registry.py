@@ -89,10 +89,17 @@ class ModelRegistry:
 
     def latest_entry(self, app: str, language: str, as_of=None):
         """The registry row in use for an app and language (None when there is none)."""
+        return self._ordered(app, language, as_of).limit(1)
+
+    def recent_entries(self, app: str, language: str, n: int = 2, as_of=None) -> list[Row]:
+        """The ``n`` newest registry rows of an app and language, newest first."""
+        return self._ordered(app, language, as_of).limit(n).collect()
+
+    def _ordered(self, app: str, language: str, as_of=None):
         e = self.entries().where((F.col("app_name") == app) & (F.col("puzzle_language") == language))
         if as_of is not None:
             e = e.where(F.col("train_end").isNull() | (F.col("train_end") <= F.lit(as_date(as_of))))
-        return e.orderBy(F.desc_nulls_last("train_end"), F.desc("version")).limit(1)
+        return e.orderBy(F.desc_nulls_last("train_end"), F.desc("version"))
 
     def load(self, model_id: str) -> tree_ops.Tree:
         rows = self.spark.read.parquet(self.nodes_path).where(F.col("model_id") == model_id).collect()

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from cases import D, ev, install_row, tables
 from retainlab.operators import tree as tree_ops
 from retainlab.plans.build import build_reports
-from retainlab.plans.pipeline import cohort_maturity, stage_of
+from retainlab.plans.pipeline import cohort_maturity, model_drift_report, stage_of
 from retainlab.plans.registry import ModelRegistry
 from retainlab.plans.storage import ReportStore
+from retainlab.schemas import FEATURES
 
 
 def _rows(spark, apps=("word_trek",), dates=(D,)):
@@ -79,3 +80,44 @@ def test_maturity_per_install_date(spark):
     installs, _ = tables(spark, [install_row(date=D), install_row(user=2, date=D + dt.timedelta(days=10))])
     got = {r.install_date: (r.age, r.stage) for r in cohort_maturity(installs, D + dt.timedelta(days=15), app="word_trek", language="En").collect()}
     assert got == {D: (15, "score"), D + dt.timedelta(days=10): (5, "skip")}
+
+
+def _prepared(spark, rows):
+    """Prepared-row shape: install date plus the seven features (load_days varies)."""
+    cols = ["install_date"] + FEATURES
+    data = [(d,) + tuple(float(ld) if f == "load_days" else 0.0 for f in FEATURES) for d, ld in rows]
+    return spark.createDataFrame(data, ", ".join(f"{c} {'date' if c == 'install_date' else 'double'}" for c in cols))
+
+
+def _classes(threshold, load_days):
+    return 0 if load_days <= threshold else 1
+
+
+def test_model_drift_against_brute_force(spark, scratch_dir):
+    reg = ModelRegistry(spark, scratch_dir)
+    prepared_rows = [(D, ld) for ld in (1, 2.5, 3, 4, 4.5, 5, 7, 7)] + [(D + dt.timedelta(days=1), ld) for ld in (2, 4.5, 4.5)]
+    prepared = _prepared(spark, prepared_rows)
+    assert model_drift_report(prepared, reg, app="word_trek", language="En").count() == 0
+    # Oldest, previous and newest trees; only the newest two are compared.
+    reg.register(tree_ops.fixed_tree("load_days", 0.5, 0, 1), app="word_trek", language="En", train_end=dt.date(2026, 4, 5))
+    reg.register(tree_ops.BOOTSTRAP_TREE, app="word_trek", language="En", train_end=dt.date(2026, 4, 12))
+    assert model_drift_report(prepared, reg, app="word_trek", language="En").count() == 2
+    reg.register(tree_ops.fixed_tree("load_days", 2.5, 0, 1), app="word_trek", language="En", train_end=dt.date(2026, 4, 19))
+    got = {r.install_date: r for r in model_drift_report(prepared, reg, app="word_trek", language="En").collect()}
+    want = {}
+    for d, ld in prepared_rows:
+        cur, prev = _classes(2.5, ld), _classes(4.5, ld)
+        w = want.setdefault(d, [0, 0, 0, 0])
+        w[0] += 1
+        w[1] += cur != prev
+        w[2] += (prev, cur) == (0, 1)
+        w[3] += (prev, cur) == (1, 0)
+    assert set(got) == set(want)
+    for d, (n, changed, to_return, to_churn) in want.items():
+        r = got[d]
+        assert (r.rows, r.changed, r.to_return, r.to_churn) == (n, changed, to_return, to_churn)
+        assert r.changed_share == round(changed / n, 4)
+        assert (r.current_model, r.previous_model) == ("2026-04-19(56)", "2026-04-12(56)")
+    # As of a date before the newest tree, the older pair is compared.
+    older = model_drift_report(prepared, reg, app="word_trek", language="En", as_of=dt.date(2026, 4, 15)).collect()
+    assert {r.current_model for r in older} == {"2026-04-12(56)"}
