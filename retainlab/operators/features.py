@@ -60,6 +60,49 @@ def player_activity(events: DataFrame, *, arrival_day: Column | None = None) ->
     )
 
 
+# The report columns computed from a member's activity.
+COMPUTED_COLUMNS = ["level_max", "load_days", "challenge_gids", "challenge_games", "coin_after", "enjoy_status", "retention_ts"]
+
+
+def _windows(days: int) -> tuple[Column, Column]:
+    """Conditions on a joined activity row: counts for week one; is a week-two return."""
+    return F.col("obs_any") & (F.col("d") <= days - 1), F.col("d") >= days
+
+
+def _report_aggs(win: Column, back: Column, prefix: str = "") -> list[Column]:
+    """The computed report columns as aggregates over a member's activity rows."""
+    return [
+        F.max(F.when(win, F.col("level_max"))).alias(prefix + "level_max"),
+        F.size(F.collect_set(F.when(win, F.col("event_date")))).cast("bigint").alias(prefix + "load_days"),
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.when(win, F.col("challenge_dates")))))).cast("bigint").alias(prefix + "challenge_gids"),
+        F.coalesce(F.sum(F.when(win, F.col("challenge_rows"))), F.lit(0)).cast("bigint").alias(prefix + "challenge_games"),
+        F.max(F.when(win, F.col("coin_last"))).getField("coin_after").alias(prefix + "coin_after"),
+        F.max(F.when(win, F.col("enjoy_last"))).getField("name").alias(prefix + "enjoy_status"),
+        F.min(F.when(back, F.col("first_ret_ts"))).alias(prefix + "retention_ts"),
+    ]
+
+
+def _member_activity(activity: DataFrame, members: DataFrame, days: int) -> DataFrame:
+    j = activity.join(members, KEY, "inner").withColumn("d", F.datediff("event_date", "install_date"))
+    return j.where(F.col("d").between(0, 2 * days - 1))
+
+
+def member_report_versions(activity: DataFrame, members: DataFrame, *, days: int = 7, arrival_before: Column) -> DataFrame:
+    """Two builds of every member's report in one join and one aggregation.
+
+    The computed columns of a build over all activity, and (prefixed
+    ``early_``) of a build over the activity whose ``arrival_day`` is earlier
+    than ``arrival_before``. A build has a row for the member when its
+    ``load_days`` is above 0; members with no row in either are left out.
+    """
+    win, back = _windows(days)
+    ok = F.col("arrival_day") < arrival_before
+    out = _member_activity(activity, members, days).groupBy(*MEMBER_KEY).agg(
+        *_report_aggs(win, back), *_report_aggs(win & ok, back & ok, "early_")
+    )
+    return out.where((F.col("load_days") > 0) | (F.col("early_load_days") > 0))
+
+
 def member_reports(
     activity: DataFrame,
     members: DataFrame,
@@ -75,21 +118,10 @@ def member_reports(
     returns members without week-one activity (``load_days`` 0), which
     comparisons between two builds need.
     """
-    j = activity.join(members, KEY, "inner").withColumn("d", F.datediff("event_date", "install_date"))
-    j = j.where(F.col("d").between(0, 2 * days - 1))
+    j = _member_activity(activity, members, days)
     if arrival_before is not None:
         j = j.where(F.col("arrival_day") < arrival_before)
-    win = F.col("obs_any") & (F.col("d") <= days - 1)
-    back = F.col("d") >= days
-    out = j.groupBy(*MEMBER_KEY, "first_nation", "first_iap_date").agg(
-        F.max(F.when(win, F.col("level_max"))).alias("level_max"),
-        F.size(F.collect_set(F.when(win, F.col("event_date")))).cast("bigint").alias("load_days"),
-        F.size(F.array_distinct(F.flatten(F.collect_list(F.when(win, F.col("challenge_dates")))))).cast("bigint").alias("challenge_gids"),
-        F.coalesce(F.sum(F.when(win, F.col("challenge_rows"))), F.lit(0)).cast("bigint").alias("challenge_games"),
-        F.max(F.when(win, F.col("coin_last"))).getField("coin_after").alias("coin_after"),
-        F.max(F.when(win, F.col("enjoy_last"))).getField("name").alias("enjoy_status"),
-        F.min(F.when(back, F.col("first_ret_ts"))).alias("retention_ts"),
-    )
+    out = j.groupBy(*MEMBER_KEY, "first_nation", "first_iap_date").agg(*_report_aggs(*_windows(days)))
     if not keep_inactive:
         out = out.where(F.col("load_days") > 0)
     return out.withColumn("retention_predict", F.lit(None).cast("int")).select(*REPORT_COLUMNS)
