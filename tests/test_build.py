@@ -142,3 +142,24 @@ def test_prefilter_pushes_bounds_to_the_scan(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+
+
+def test_two_builds_in_one_pass_equal_two_separate_builds(spark, odd):
+    from retainlab.operators import features as feature_ops
+    from retainlab.plans.reports import _arrival_build
+    from retainlab.schemas import MEMBER_KEY
+
+    members, _, activity, _ = _arrival_build(spark, odd, app="word_trek", language="En", days=7)
+    close = F.date_add("install_date", 14)
+    both = feature_ops.member_report_versions(activity, members, days=7, arrival_before=close)
+    cols = feature_ops.COMPUTED_COLUMNS
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    full = feature_ops.member_reports(activity, members, days=7)
+    early = feature_ops.member_reports(activity, members, days=7, arrival_before=close)
+    assert rows(both.where(F.col("load_days") > 0).select(*MEMBER_KEY, *cols)) == rows(full.select(*MEMBER_KEY, *cols))
+    got_early = both.where(F.col("early_load_days") > 0).select(*MEMBER_KEY, *[F.col("early_" + c).alias(c) for c in cols])
+    assert rows(got_early) == rows(early.select(*MEMBER_KEY, *cols))
+    assert both.count() == full.select(*MEMBER_KEY).union(early.select(*MEMBER_KEY)).distinct().count()
