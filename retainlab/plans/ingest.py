@@ -31,7 +31,7 @@ def ingest_log(name: str, log: DataFrame, out_root: str) -> DataFrame:
     kept = flagged.where(F.col("reason").isNull()).drop("reason").distinct()
     (
         kept.withColumn("event_date", F.to_date("ts"))
-        .repartition("app_name", "event_date")
+        .hint("rebalance", "app_name", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("app_name", "event_date")

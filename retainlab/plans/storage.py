@@ -128,7 +128,9 @@ class ReportStore:
 
         rows = rows.select(*REPORT_COLUMNS)
         (
-            rows.repartition(*REPORT_PARTITIONS)
+            # Clustered by slice; adaptive execution splits an oversized slice
+            # over several writers and merges small ones.
+            rows.hint("rebalance", *REPORT_PARTITIONS)
             .sortWithinPartitions(*REPORT_PARTITIONS, "user_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

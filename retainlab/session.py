@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings every job wants: adaptive execution (partition coalescing and
-# skew-join splitting at run time), UTC session time, no web UI.
+# Settings every job wants: adaptive execution (partition coalescing,
+# skew-join splitting, and splitting oversized partitions of the rebalanced
+# writes at run time), UTC session time, no web UI.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -58,7 +58,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def _overwrite_dates(df: DataFrame, path: str) -> None:
     """Rewrite the install-date partitions present in ``df``."""
     (
-        df.repartition("install_date")
+        df.hint("rebalance", "install_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("install_date")
