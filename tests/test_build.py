@@ -163,3 +163,23 @@ def test_two_builds_in_one_pass_equal_two_separate_builds(spark, odd):
     got_early = both.where(F.col("early_load_days") > 0).select(*MEMBER_KEY, *[F.col("early_" + c).alias(c) for c in cols])
     assert rows(got_early) == rows(early.select(*MEMBER_KEY, *cols))
     assert both.count() == full.select(*MEMBER_KEY).union(early.select(*MEMBER_KEY)).distinct().count()
+
+
+def test_hot_player_spread_over_many_partitions(spark):
+    # One made-up player owns almost every row; the result must not depend on
+    # how those rows are spread over input partitions.
+    hot = [ev(ts(i % 14, i % 24, i % 60, i % 59), i % 97, 1000 + i) for i in range(3000)]
+    cold = [ev(ts(1, 10), 5, 300, key=(2, "word_trek", "ios", "En")), ev(ts(8, 10), 6, 310, key=(2, "word_trek", "ios", "En"))]
+    installs, logs = tables(spark, [install_row(), install_row(user=2)], play_levels=hot + cold)
+    logs["play_levels"] = logs["play_levels"].repartition(16)
+    got = {r.user_id: r for r in build_reports(installs, logs, install_date=D, app="word_trek", language="En").collect()}
+
+    week1 = [r for r in hot if (r[4].date() - D).days <= 6]
+    week2 = [r for r in hot if 7 <= (r[4].date() - D).days <= 13]
+    last = max(week1, key=lambda r: r[4])
+    row = got[1]
+    assert row.level_max == max(r[5] for r in week1)
+    assert row.load_days == len({r[4].date() for r in week1})
+    assert row.coin_after == last[6]
+    assert row.retention_ts == min(r[4] for r in week2)
+    assert (got[2].level_max, got[2].load_days, got[2].coin_after, got[2].retention_ts) == (5, 1, 300, ts(8, 10))
