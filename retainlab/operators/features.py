@@ -97,12 +97,26 @@ def member_report_versions(activity: DataFrame, members: DataFrame, *, days: int
     """
     win, back = _windows(days)
     ok = F.col("arrival_day") < arrival_before
-    out = _member_activity(activity, members, days).groupBy(*MEMBER_KEY).agg(
+    out = _member_activity(activity, members, days).groupBy(*MEMBER_KEY, "first_nation", "first_iap_date").agg(
         *_report_aggs(win, back), *_report_aggs(win & ok, back & ok, "early_")
     )
     return out.where((F.col("load_days") > 0) | (F.col("early_load_days") > 0))
 
 
+def report_version(versions: DataFrame, *, early: bool) -> DataFrame:
+    """The report rows (15 columns) of one of the two builds of
+    :func:`member_report_versions`."""
+    prefix = "early_" if early else ""
+    picked = versions.select(
+        *MEMBER_KEY, "first_nation", "first_iap_date", *[F.col(prefix + c).alias(c) for c in COMPUTED_COLUMNS]
+    )
+    return (
+        picked.where(F.col("load_days") > 0)
+        .withColumn("retention_predict", F.lit(None).cast("int"))
+        .select(*REPORT_COLUMNS)
+    )
+
+
 def member_reports(
     activity: DataFrame,
     members: DataFrame,

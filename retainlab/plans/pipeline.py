@@ -449,7 +449,10 @@ def rebuild_matured_cohorts_job(spark, data_dir, *, run_date="2026-05-20", app=D
     # Arrived before midnight starting day I+8 <=> arrival date earlier than I+8.
     activity = feature_ops.player_activity(events, arrival_day=F.to_date("recv_ts"))
     first_day = days + 1
-    before = materialize(feature_ops.member_reports(activity, members, days=days, arrival_before=F.date_add("install_date", first_day)))
+    # Both builds (as of day I+8, and with every row) in one join and one
+    # aggregation; the full one is used for the slices that have matured.
+    versions = materialize(feature_ops.member_report_versions(activity, members, days=days, arrival_before=F.date_add("install_date", first_day)))
+    before = feature_ops.report_version(versions, early=True)
     dates = [x["install_date"] for x in members.select("install_date").distinct().collect()]
 
     def with_predictions(rows):
@@ -463,7 +466,7 @@ def rebuild_matured_cohorts_job(spark, data_dir, *, run_date="2026-05-20", app=D
         x["install_date"] for x in log
         if (x["built_on"] - x["install_date"]).days <= 2 * days and (r - x["install_date"]).days > 2 * days
     )
-    after = materialize(build_reports(installs, logs, app=app, language=language, days=days).where(F.col("install_date").isin(matured)))
+    after = feature_ops.report_version(versions, early=False).where(F.col("install_date").isin(matured))
     store.replace_slices(with_predictions(after), [(d, app, language) for d in matured], built_on=r, job="rebuild")
 
     def counts(df, suffix):
