@@ -184,9 +184,13 @@ class RunContext:
     prebuilt_range: tuple | None = None
     log: list = field(default_factory=list)
 
+    def covers(self, start, end) -> bool:
+        """Whether the materialised build holds every install date in the range."""
+        return self.prebuilt is not None and self.prebuilt_range[0] <= as_date(start) and as_date(end) <= self.prebuilt_range[1]
+
     def reports(self, start, end) -> DataFrame:
         start, end = as_date(start), as_date(end)
-        if self.prebuilt is not None and self.prebuilt_range[0] <= start and end <= self.prebuilt_range[1]:
+        if self.covers(start, end):
             return self.prebuilt.where(F.col("install_date").between(F.lit(start), F.lit(end)))
         return build_reports(self.installs, self.logs, app=self.app, language=self.language, days=self.days, date_range=(start, end))
 
@@ -205,7 +209,8 @@ def daily_run(ctx: RunContext, install_date, run_date) -> tuple:
     stage = stage_of((r - d).days, ctx.days)
     if stage == "skip":
         return (d, stage, None, None, None, None, None)
-    built = materialize(ctx.reports(d, d))
+    # A slice of an already materialised build is read again as it is.
+    built = ctx.reports(d, d) if ctx.covers(d, d) else materialize(ctx.reports(d, d))
     current = ctx.registry.latest(ctx.app, ctx.language)
     tree = current[1] if current else None
     if tree is None:

@@ -121,3 +121,32 @@ def test_model_drift_against_brute_force(spark, scratch_dir):
     # As of a date before the newest tree, the older pair is compared.
     older = model_drift_report(prepared, reg, app="word_trek", language="En", as_of=dt.date(2026, 4, 15)).collect()
     assert {r.current_model for r in older} == {"2026-04-12(56)"}
+
+
+def test_backfill_stores_each_built_date_once_and_resumes(spark, odd, scratch_dir):
+    from retainlab.plans import pipeline
+    from retainlab.schemas import MEMBER_KEY
+
+    start, end, run = dt.date(2026, 3, 8), dt.date(2026, 3, 14), dt.date(2026, 3, 28)
+    ctx = pipeline._context(spark, odd, scratch_dir, "word_trek", "En")
+    progress = os.path.join(scratch_dir, "progress")
+    runs = pipeline.backfill(ctx, start, end, run, progress_path=progress)
+    assert [r[0] for r in runs] == [start + dt.timedelta(days=i) for i in range(7)]
+    assert {r[1] for r in runs} == {"score", "predict"} and sum(r[2] for r in runs) > 0
+    stored = ctx.store.read()
+    for d, stage, n, acc, fomr, gate, retrained in runs:
+        assert stage == stage_of((run - d).days)
+        want = pipeline.build_reports(ctx.installs, ctx.logs, install_date=d, app="word_trek", language="En")
+        got = stored.where(F.col("install_date") == F.lit(d))
+        # Every built row is stored once, with the columns as built.
+        assert got.count() == want.count() == n
+        cols = [c for c in want.columns if c != "retention_predict"]
+        assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+        assert got.where(F.col("retention_predict").isNull()).count() == 0
+        assert (gate is None) == (stage != "score")
+        assert got.select(*MEMBER_KEY).distinct().count() == n
+    # A restart with the same arguments finds every date done and writes nothing.
+    entries = ctx.registry.entries().count()
+    again = pipeline.backfill(pipeline._context(spark, odd, scratch_dir, "word_trek", "En"), start, end, run, progress_path=progress)
+    assert again == runs
+    assert ctx.registry.entries().count() == entries
