@@ -1,10 +1,11 @@
 """Groups of documents with nearly the same word n-grams: an exact Jaccard join on prefix trees.
 
-All n-grams share one order, rare ones first.  Two sets that are similar
-enough must meet in the first few n-grams of that order, so only sets that
-share one of those are candidates.  Candidates that hang together form a
-family; its sets go into a prefix tree, where sets with the same beginning
-share a path.  Another set walks down the tree and carries the overlap so far;
+The n-gram hashes are cut into as many ranges as two similar sets may differ
+in, and more, so two such sets agree in all n-grams of some range.  Only sets
+that do are candidates; one common n-gram, which unlike texts share often, is
+not enough.  Candidates that hang together form a family; its sets, all in one
+order with the commonest n-grams first, go into a prefix tree, where sets with
+the same beginning share a path.  Another set walks down the tree and carries the overlap so far;
 a branch whose remaining n-grams can't bring the overlap up to what the
 threshold asks is cut.
 
@@ -67,11 +68,15 @@ class NgramOrder:
         self.place = np.argsort(frequent)
         self.hashes = frequent[self.place]
 
-    def sort(self, ngrams: np.ndarray) -> np.ndarray:
+    def locate(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where n-grams stand among the frequent ones, and which of them do."""
         if not len(self.hashes):
-            return ngrams
+            return np.zeros(len(ngrams), np.int64), np.zeros(len(ngrams), bool)
         at = np.minimum(np.searchsorted(self.hashes, ngrams), len(self.hashes) - 1)
-        common = self.hashes[at] == ngrams
+        return at, self.hashes[at] == ngrams
+
+    def sort(self, ngrams: np.ndarray) -> np.ndarray:
+        at, common = self.locate(ngrams)
         return np.concatenate([ngrams[~common], ngrams[common][np.argsort(self.place[at[common]])]])
 
 
@@ -81,6 +86,32 @@ def set_id(ngrams: np.ndarray) -> int:
     return int(mix(np.bitwise_xor.reduce(spread, keepdims=True) + ngrams.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
 
 
+def range_hashes(ngrams: np.ndarray, rare: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of a set's parts by range, of which sets at least ``percent`` similar have one in common.
+
+    How many ranges there are depends on the size, so each set is cut twice:
+    for its own size class with the next smaller and with the next larger one.
+    Two sets that differ in ``unlike`` n-grams agree in all but ``unlike``
+    ranges, more than ``spare`` of them.  So each set can leave out the
+    ``spare`` parts with the fewest ``rare`` n-grams: parts are ranked by their
+    content alone, and the best one that both have stays in both.
+    """
+    step = np.log(100.01 / percent)
+    own, spread, out = int(np.log(len(ngrams)) / step), mix(ngrams), [ngrams[:0]]
+    for size in (own - 1, own):
+        unlike = 2 * (int(np.exp((size + 2) * step)) + 1) * (100 - percent) // (100 + percent)
+        spare = 1 + unlike // 2
+        ranges = unlike + 1 + spare
+        at = (((ngrams >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        content, weight = np.zeros(ranges, np.uint64), np.zeros(ranges, np.int64)
+        content[at[first]] = np.add.reduceat(spread, first)
+        weight[at[first]] = np.add.reduceat(rare.astype(np.int64), first)
+        names = mix(content ^ mix(np.arange(ranges, dtype=np.uint64) + np.uint64((size + 2) << 32)))
+        out.append(names[np.lexsort((names, weight))[spare:]])
+    return np.concatenate(out)
+
+
 def least_overlap(sizes, percent: int):
     """Common n-grams that two sets of together ``sizes`` need for a similarity of ``percent``."""
     return -(-percent * sizes // (100 + percent))
@@ -166,15 +197,15 @@ def spanning_links(ids: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray],
 
 
 def star_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by n-gram and set, an edge from each set to the first one with the same n-gram."""
+    """From rows sorted by part and set, an edge from each set to the first one with the same part."""
     last, hub = None, None
     for batch in batches:
         if batch.num_rows:
-            ngram, member = (batch.column(k).to_numpy() for k in (0, 1))
-            new = np.append(ngram[0] != last, ngram[1:] != ngram[:-1])
-            first = np.maximum.accumulate(np.where(new, np.arange(len(ngram)), -1))
+            part, member = (batch.column(k).to_numpy() for k in (0, 1))
+            new = np.append(part[0] != last, part[1:] != part[:-1])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(part)), -1))
             hubs = np.where(first >= 0, member[first], hub if hub is not None else 0)
-            last, hub = ngram[-1], hubs[-1]
+            last, hub = part[-1], hubs[-1]
             edges = np.unique(np.stack([member, hubs])[:, member != hubs], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], names=["a", "b"])
 
@@ -194,21 +225,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     order = spark.sparkContext.broadcast(NgramOrder(frequent_ngrams(docs, words)))
 
     def digest(texts: Texts) -> list:
-        sizes, ids, heads = [], [], []
+        sizes, ids, parts = [], [], []
         for x in ngram_sets(texts, words):
             sizes.append(len(x))
             ids.append(set_id(x) if len(x) else None)
-            heads.append(order.value.sort(x)[: len(x) - -(-percent * len(x) // 100) + 1].view(np.int64) if len(x) else x.view(np.int64))
-        offsets = np.cumsum([0, *map(len, heads)]).astype(np.int32)
-        return [sizes, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(heads)))]
+            parts.append(range_hashes(x, ~order.value.locate(x)[1], percent).view(np.int64) if len(x) else x.view(np.int64))
+        offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+        return [sizes, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))]
 
     digests = map_texts(docs, "text", digest, T.StructType([
-        T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()), T.StructField("head", T.ArrayType(T.LongType()))])).checkpoint()
-    sets = digests.where("key is not null and set is not null").groupBy("set").agg(F.min_by("head", "key").alias("head"), F.min("key").alias("key"), F.max("n_shingles").alias("n"))
-    heads = sets.select(F.explode("head").alias("ngram"), "set").repartition("ngram").sortWithinPartitions("ngram", "set")
-    families = connected_components(heads.mapInArrow(star_edges, "a long, b long"))
+        T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()), T.StructField("parts", T.ArrayType(T.LongType()))])).checkpoint()
+    sets = digests.where("key is not null and set is not null").groupBy("set").agg(F.min_by("parts", "key").alias("parts"), F.min("key").alias("key"), F.max("n_shingles").alias("n"))
+    shared = sets.select(F.explode("parts").alias("part"), "set").repartition("part").sortWithinPartitions("part", "set")
+    families = connected_components(shared.mapInArrow(star_edges, "a long, b long"))
 
-    members = families.withColumnRenamed("node", "set").join(sets.drop("head"), "set").checkpoint()
+    members = families.withColumnRenamed("node", "set").join(sets.drop("parts"), "set").checkpoint()
     size = members.groupBy("root").agg(F.expr(f"cast(greatest(1, ceil(count(*) / {BLOCK_SETS}), ceil(sum(n) / {BLOCK_NGRAMS})) as int)").alias("blocks"))
     chosen = members.join(size, "root").select("key", "set", "root", "blocks")
 
@@ -228,6 +259,6 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     links = full.groupBy("root", "low", "high").applyInArrow(join, "a long, b long")
     groups = connected_components(links)
-    rooted = digests.drop("head").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")).select("key", "n_shingles", "root")
+    rooted = digests.drop("parts").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")).select("key", "n_shingles", "root")
     least = rooted.where("root is not null").groupBy("root").agg(F.min("key").alias("least"))
     return rooted.join(least, "root", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("key").isNotNull(), F.coalesce("least", "key")).alias("component_id"))
