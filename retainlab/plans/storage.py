@@ -157,12 +157,15 @@ class ReportStore:
         """Set ``retention_predict`` on stored rows matching the predictions'
         player key and install date; every other row stays as it is.
 
-        Only the slices the predictions touch are read and rewritten.
+        Only the slices the predictions touch are read and rewritten. A key
+        that is predicted more than once raises before anything is written.
         """
         preds = predictions.select(*MEMBER_KEY, F.col("retention_predict").cast("int").alias("_new"), F.lit(True).alias("_hit"))
         slices = [tuple(r) for r in preds.select(*REPORT_PARTITIONS).distinct().collect()]
         if not slices:
             return
+        if not preds.dropna(subset=MEMBER_KEY).groupBy(*MEMBER_KEY).count().where("count > 1").isEmpty():
+            raise ValueError("predictions hold a player key and install date more than once")
         stored = self.read()
         cond = None
         for d, app, lang in slices:

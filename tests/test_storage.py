@@ -54,6 +54,9 @@ def test_merge_sets_only_matching_rows(spark, scratch_dir):
     assert sorted(map(tuple, store.read().collect())) == once
     got = {(r.install_date, r.retention_predict) for r in store.read().collect()}
     assert got == {(D, 1), (d2, None)}
+    with pytest.raises(ValueError, match="more than once"):
+        store.merge_predictions(preds.unionByName(preds))
+    assert sorted(map(tuple, store.read().collect())) == once
 
 
 def test_registry_latest_and_as_of(spark, scratch_dir):
