@@ -48,3 +48,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool =
 def read_tables(spark: SparkSession, data_dir: str, names=None, *, verify: bool = False) -> dict[str, DataFrame]:
     """Read several tables (all eight by default) into a name → DataFrame map."""
     return {n: read_table(spark, data_dir, n, verify=verify) for n in (names or TABLES)}
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table that a job keeps at ``path``; it has no rows before the first write."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise

@@ -9,16 +9,21 @@ below a state folder:
   partitioned by install date. New rows are appended after a null-safe
   anti-join against the partitions the batch touches, so a replayed batch or
   a resent row adds nothing.
-* ``returns``: earliest second-week activity per member, merged with ``min``.
+* ``returns``: earliest second-week activity per member and batch; readers take
+  the minimum.
 * ``report``: one row per member, recomputed for the members a batch touches
-  from ``events`` and ``returns`` and upserted into its slice.
+  from ``events`` and ``returns``; a member's row of the latest batch counts.
 * ``predictions``: the stand-in tree's class for every member whose week one
   has closed by the latest event time seen, revised when late rows change it.
-* ``clock``: the latest event time seen.
+* ``clock``: the latest event time seen in each batch, saved when all else is.
+
+State tables only ever grow by appended rows, and every append may be repeated
+without effect. A batch that stops halfway is replayed by Spark and completes
+what is missing; no stored row is ever taken away.
 
 No watermark is used: rows may arrive any number of days late and must still
 count, so the state lives in partitioned tables (only touched partitions are
-read and rewritten) instead of in the streaming state store.
+read) instead of in the streaming state store.
 """
 
 from __future__ import annotations
@@ -36,6 +41,7 @@ from retainlab.operators.events import TYPE_PLAY_LEVEL
 from retainlab.operators.prepare import prepare_features
 from retainlab.plans.modeling import predict_with
 from retainlab.schemas import LOGS, MEMBER_KEY, NORMALISED_EVENT, REPORT, REPORT_COLUMNS
+from retainlab.sources.tables import read_stored
 
 EVENT_COLUMNS = NORMALISED_EVENT.fieldNames()
 RETURNS = T.StructType([f for f in REPORT.fields if f.name in MEMBER_KEY] + [T.StructField("retention_ts", T.TimestampNTZType())])
@@ -46,24 +52,16 @@ PREDICTIONS = T.StructType(
 CLOCK = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def _append(df: DataFrame, path: str) -> None:
+    """Add rows to a state table, partitioned by install date."""
+    df.hint("rebalance", "install_date").write.mode("append").partitionBy("install_date").parquet(path)
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    """Rewrite the install-date partitions present in ``df``."""
-    (
-        df.hint("rebalance", "install_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("install_date")
-        .parquet(path)
-    )
+def _latest_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Each member's row of the latest batch that wrote one."""
+    rows = read_stored(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    values = F.struct(*[c for c in schema.fieldNames() if c not in MEMBER_KEY])
+    return rows.groupBy(*MEMBER_KEY).agg(F.max_by(values, "batch").alias("_row")).select(*MEMBER_KEY, "_row.*").select(*schema.fieldNames())
 
 
 def reports_from_events(events: DataFrame, returns: DataFrame) -> DataFrame:
@@ -105,19 +103,19 @@ class CohortStreamState:
         self.clock_path = self.root + "/clock"
 
     def events(self):
-        return _read(self.spark, self.events_path, NORMALISED_EVENT).select(*EVENT_COLUMNS)
+        return read_stored(self.spark, self.events_path, NORMALISED_EVENT).select(*EVENT_COLUMNS)
 
     def returns(self):
-        return _read(self.spark, self.returns_path, RETURNS).select(*RETURNS.fieldNames())
+        return read_stored(self.spark, self.returns_path, RETURNS).groupBy(*MEMBER_KEY).agg(F.min("retention_ts").alias("retention_ts"))
 
     def report(self):
-        return _read(self.spark, self.report_path, REPORT).select(*REPORT_COLUMNS)
+        return _latest_rows(self.spark, self.report_path, REPORT).select(*REPORT_COLUMNS)
 
     def predictions(self):
-        return _read(self.spark, self.predictions_path, PREDICTIONS).select(*PREDICTIONS.fieldNames())
+        return _latest_rows(self.spark, self.predictions_path, PREDICTIONS)
 
     def clock(self):
-        r = _read(self.spark, self.clock_path, CLOCK).agg(F.max("max_ts")).first()
+        r = read_stored(self.spark, self.clock_path, CLOCK).agg(F.max("max_ts")).first()
         return r[0] if r else None
 
     # -------------------------------------------------------------- batch
@@ -127,7 +125,7 @@ class CohortStreamState:
         batch = batch.persist()
         self._held = [batch]
         try:
-            self._process(spark, batch)
+            self._process(spark, batch, batch_id)
         finally:
             for df in self._held:
                 df.unpersist()
@@ -139,7 +137,7 @@ class CohortStreamState:
         self._held.append(df)
         return df
 
-    def _process(self, spark, batch):
+    def _process(self, spark, batch, batch_id):
         days = self.days
         # 1. New distinct observation events.
         obs = event_ops.normalised_events(batch, self.members, days=days).distinct()
@@ -149,19 +147,15 @@ class CohortStreamState:
             old = self.events().where(F.col("install_date").isin(dates))
             cond = [obs[c].eqNullSafe(old[c]) for c in EVENT_COLUMNS]
             fresh = obs.join(old, cond, "left_anti")
-            fresh.write.mode("append").partitionBy("install_date").parquet(self.events_path)
+            _append(fresh, self.events_path)
         touched = obs.select(*MEMBER_KEY).distinct()
 
-        # 2. First returns, merged with min.
+        # 2. First returns of this batch.
         back = event_ops.member_events(batch.where(F.col("ret_ok")), self.members.select(*MEMBER_KEY), first_day=days, last_day=2 * days - 1)
         new_ret = self._hold(back.groupBy(*MEMBER_KEY).agg(F.min("ts").alias("retention_ts")))
         rdates = [r[0] for r in new_ret.select("install_date").distinct().collect()]
         if rdates:
-            merged = (
-                self.returns().where(F.col("install_date").isin(rdates)).unionByName(new_ret)
-                .groupBy(*MEMBER_KEY).agg(F.min("retention_ts").alias("retention_ts"))
-            )
-            _overwrite_dates(merged, self.returns_path)
+            _append(new_ret, self.returns_path)
         touched = self._hold(touched.unionByName(new_ret.select(*MEMBER_KEY)).distinct())
         all_dates = sorted(set(dates) | set(rdates))
 
@@ -170,15 +164,12 @@ class CohortStreamState:
             ev = self.events().where(F.col("install_date").isin(all_dates)).join(touched, MEMBER_KEY, "left_semi")
             rt = self.returns().where(F.col("install_date").isin(all_dates)).join(touched, MEMBER_KEY, "left_semi")
             rows = reports_from_events(ev, rt)
-            kept = self.report().where(F.col("install_date").isin(all_dates)).join(touched, MEMBER_KEY, "left_anti")
-            _overwrite_dates(kept.unionByName(rows), self.report_path)
+            _append(rows.withColumn("batch", F.lit(batch_id).cast("long")), self.report_path)
 
         # 4. Event-time clock and predictions for closed observation weeks.
         prev = self.clock()
         mx = batch.agg(F.max("ts")).first()[0]
         now = max([t for t in (prev, mx) if t is not None], default=None)
-        if now is not None and now != prev:
-            spark.createDataFrame([(now,)], CLOCK).coalesce(1).write.mode("overwrite").parquet(self.clock_path)
         if now is None:
             return
         # Week one of install date D has closed once event time reaches D + days.
@@ -191,10 +182,10 @@ class CohortStreamState:
         revise = report.join(touched, MEMBER_KEY, "left_semi").where(closed)
         emit = report.where(newly).unionByName(revise).dropDuplicates(MEMBER_KEY)
         preds = predict_with(self.tree, prepare_features(emit), out="retention_predict").select(*PREDICTIONS.fieldNames())
-        pdates = [r[0] for r in emit.select("install_date").distinct().collect()]
-        if pdates:
-            keep = self.predictions().where(F.col("install_date").isin(pdates)).join(preds.select(*MEMBER_KEY), MEMBER_KEY, "left_anti")
-            _overwrite_dates(keep.unionByName(preds), self.predictions_path)
+        _append(preds.withColumn("batch", F.lit(batch_id).cast("long")), self.predictions_path)
+        # Saved last: a replay after a stop before this line sees the same weeks close again.
+        if now != prev:
+            spark.createDataFrame([(now,)], CLOCK).write.mode("append").parquet(self.clock_path)
 
 
 def log_streams(spark: SparkSession, folders: dict[str, str], *, app: str | None = None, language: str | None = None,

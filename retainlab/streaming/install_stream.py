@@ -1,21 +1,21 @@
 """A clean install table maintained from a stream of install rows.
 
-Per key and install date (NULLs grouped together) the state keeps the
-smallest and largest value row seen so far, merged with ``min``/``max`` so a
-replayed batch changes nothing. A group is clean while both are equal; once
-a differing row arrives, in any later batch, the group leaves the clean table
-and is written to the rejects table. All three tables are partitioned by
-install date and only the dates a batch touches are rewritten.
+Per batch, key and install date (NULLs grouped together) the state keeps the
+smallest and largest value row. Readers merge them with ``min``/``max``: a
+group is clean while both are equal, and once a differing row arrives, in any
+later batch, the group moves from the clean table to the rejects. The state
+only grows by appended rows, and a batch that is replayed after a stop changes
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retainlab.schemas import INSTALLS, MEMBER_KEY
-from retainlab.streaming.cohort_stream import _overwrite_dates, _read
+from retainlab.sources.tables import read_stored
 
 _VALUES = [c for c in INSTALLS.fieldNames() if c not in MEMBER_KEY]
 _VALUE_TYPE = T.StructType([f for f in INSTALLS.fields if f.name in _VALUES])
@@ -23,15 +23,7 @@ GROUPS = T.StructType(
     [f for f in INSTALLS.fields if f.name in MEMBER_KEY]
     + [T.StructField("lo", _VALUE_TYPE), T.StructField("hi", _VALUE_TYPE)]
 )
-REJECTS = GROUPS
-
-
-def _on_dates(dates: list) -> Column:
-    known = [d for d in dates if d is not None]
-    cond = F.col("install_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("install_date").isNull()
-    return cond
+_SAME = "lo IS NOT DISTINCT FROM hi"
 
 
 class InstallStreamState:
@@ -39,41 +31,20 @@ class InstallStreamState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.groups_path = self.root + "/groups"
-        self.clean_path = self.root + "/clean"
-        self.rejects_path = self.root + "/rejects"
 
     def groups(self) -> DataFrame:
-        return _read(self.spark, self.groups_path, GROUPS).select(*GROUPS.fieldNames())
+        return read_stored(self.spark, self.groups_path, GROUPS).groupBy(*MEMBER_KEY).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
     def clean(self) -> DataFrame:
-        marked = T.StructType(INSTALLS.fields + [T.StructField("status", T.StringType())])
-        return _read(self.spark, self.clean_path, marked).where(F.col("status") == "clean").select(*INSTALLS.fieldNames())
+        return self.groups().where(_SAME).select(*MEMBER_KEY, "lo.*").select(*INSTALLS.fieldNames())
 
     def rejects(self) -> DataFrame:
-        return _read(self.spark, self.rejects_path, REJECTS).select(*REJECTS.fieldNames())
+        return self.groups().where(f"NOT ({_SAME})")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         values = F.struct(*[F.col(c) for c in _VALUES])
-        new = batch.groupBy(*MEMBER_KEY).agg(F.min(values).alias("lo"), F.max(values).alias("hi")).persist()
-        dates = [r[0] for r in new.select("install_date").distinct().collect()]
-        if not dates:
-            return
-        merged = (
-            self.groups().where(_on_dates(dates)).unionByName(new)
-            .groupBy(*MEMBER_KEY)
-            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        )
-        _overwrite_dates(merged, self.groups_path)
-        state = self.groups().where(_on_dates(dates))
-        same = F.col("lo").eqNullSafe(F.col("hi"))
-        # Every group of a touched date is rewritten with its status, so a
-        # date whose groups all turned conflicting keeps no stale clean row.
-        marked = state.select(*MEMBER_KEY, "lo.*", F.when(same, "clean").otherwise("conflict").alias("status"))
-        _overwrite_dates(marked, self.clean_path)
-        conflicts = state.where(~same)
-        if conflicts.limit(1).count():
-            _overwrite_dates(conflicts, self.rejects_path)
-        new.unpersist()
+        new = batch.groupBy(*MEMBER_KEY).agg(F.min(values).alias("lo"), F.max(values).alias("hi"))
+        new.hint("rebalance", "install_date").write.mode("append").partitionBy("install_date").parquet(self.groups_path)
 
 
 def run_available(spark: SparkSession, folder: str, state: InstallStreamState, checkpoint: str) -> None:
