@@ -2,19 +2,20 @@
 
 Each log is read with its declared schema (a drifted file fails the job),
 rows missing a key field or the event time are quarantined with the reason,
-and identical rows are kept once. Kept rows are written partitioned by app
-and event date with dynamic partition overwrite, and quarantined rows are
-overwritten per log, so rerunning the same input leaves the output as it was.
+and identical rows are kept once. Kept rows are stored partitioned by app and
+event date. A delivery only adds rows that are not stored yet: late rows join
+those of their date, and rerunning the same input leaves the output as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retainlab.plans.pipeline import new_run_root
 from retainlab.schemas import KEY, LOG_NAMES
-from retainlab.sources.tables import read_table
+from retainlab.sources.tables import read_stored, read_table
 
 REQUIRED = KEY + ["ts"]
 
@@ -24,28 +25,24 @@ def _missing(cols=REQUIRED):
     return F.when(F.size(missing) > 0, F.concat(F.lit("missing "), F.array_join(missing, ", ")))
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of which ``stored`` holds no equal one (NULLs are equal)."""
+    return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in rows.columns], "left_anti")
+
+
 def ingest_log(name: str, log: DataFrame, out_root: str) -> DataFrame:
-    """Write one log's kept and quarantined rows; returns its one-row count report."""
+    """Add one delivery's kept and quarantined rows to the stored ones; returns the delivery's one-row count report."""
     flagged = log.withColumn("reason", _missing())
     quarantined = flagged.where(F.col("reason").isNotNull())
-    kept = flagged.where(F.col("reason").isNull()).drop("reason").distinct()
-    (
-        kept.withColumn("event_date", F.to_date("ts"))
-        .hint("rebalance", "app_name", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("app_name", "event_date")
-        .parquet(f"{out_root}/kept/{name}")
-    )
-    quarantined.write.mode("overwrite").parquet(f"{out_root}/quarantine/{name}")
-    spark = log.sparkSession
-    n_read = log.count()
-    n_q = spark.read.parquet(f"{out_root}/quarantine/{name}").count()
-    n_kept = spark.read.parquet(f"{out_root}/kept/{name}").count()
-    return spark.createDataFrame(
-        [(name, n_read, n_q, n_read - n_q - n_kept, n_kept)],
-        "log string, rows_read bigint, rows_quarantined bigint, duplicates_dropped bigint, rows_kept bigint",
-    )
+    kept = flagged.where(F.col("reason").isNull()).drop("reason").distinct().withColumn("event_date", F.to_date("ts"))
+    kept_path, quarantine_path = f"{out_root}/kept/{name}", f"{out_root}/quarantine/{name}"
+    first, last = log.agg(F.to_date(F.min("ts")), F.to_date(F.max("ts"))).first()
+    # Only partitions of the delivery's own dates can hold one of its rows.
+    stored = read_stored(log.sparkSession, kept_path, T.StructType([*log.schema.fields, T.StructField("event_date", T.DateType())]))
+    fresh = _not_stored(kept, stored.where(F.col("event_date").between(F.lit(first), F.lit(last))))
+    fresh.hint("rebalance", "app_name", "event_date").write.mode("append").partitionBy("app_name", "event_date").parquet(kept_path)
+    _not_stored(quarantined, read_stored(log.sparkSession, quarantine_path, quarantined.schema)).write.mode("append").parquet(quarantine_path)
+    return ingest_counts({name: log})
 
 
 def ingest_event_logs(spark, data_dir, out_root: str) -> DataFrame:
