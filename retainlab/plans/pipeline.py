@@ -143,14 +143,20 @@ def retrain(spark, reports: DataFrame, registry: ModelRegistry, *, app: str, lan
 
 def save_model(spark, reports: DataFrame, registry: ModelRegistry, *, app: str, language: str, install_date,
                max_depth: int, max_leaf_nodes: int, train_days: int = TRAIN_DAYS):
-    """Fit the given candidate on the training split and register it (no grid search)."""
+    """Fit the given candidate on the training split and register it (no grid search).
+
+    Raises ``ValueError`` when the window has no row to learn from, so that no
+    later run loads an untrained tree as the latest model.
+    """
     start, end = training_window(install_date, train_days)
     split = materialize(tuning.train_test_split(model_rows(reports), MEMBER_KEY))
     n = split.count()
     tree = tuning.fit(split.where(F.col("split") == "train"), max_depth=max_depth, max_leaf_nodes=max_leaf_nodes)
-    rep = tuning.fit_report(tree, split).first() if tree else None
+    if not tree:
+        raise ValueError(f"no training rows of {app!r}, {language!r} from {start} to {end}")
+    rep = tuning.fit_report(tree, split).first()
     row = registry.register(
-        tree or tree_ops.BOOTSTRAP_TREE,
+        tree,
         app=app,
         language=language,
         train_start=start,
@@ -158,8 +164,8 @@ def save_model(spark, reports: DataFrame, registry: ModelRegistry, *, app: str,
         training_rows=n,
         max_depth=max_depth,
         max_leaf_nodes=max_leaf_nodes,
-        train_accuracy=rep["all_train_score"] if rep else None,
-        test_accuracy=rep["all_test_score"] if rep else None,
+        train_accuracy=rep["all_train_score"],
+        test_accuracy=rep["all_test_score"],
     )
     return row, tree
 

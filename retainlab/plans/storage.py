@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from retainlab.functions.columns import as_date
 from retainlab.schemas import MEMBER_KEY, REPORT, REPORT_COLUMNS, REPORT_PARTITIONS
+from retainlab.session import materialize
 
 _DATA_COLUMNS = [c for c in REPORT_COLUMNS if c not in REPORT_PARTITIONS]
 
@@ -126,7 +127,8 @@ class ReportStore:
             b = built_on.get(as_date(d)) if isinstance(built_on, dict) else built_on
             return as_date(b) if b else None
 
-        rows = rows.select(*REPORT_COLUMNS)
+        # Written and counted, so built once: reading the logs costs far more than the report rows.
+        rows = materialize(rows.select(*REPORT_COLUMNS))
         (
             # Clustered by slice; adaptive execution splits an oversized slice
             # over several writers and merges small ones.
