@@ -7,11 +7,16 @@ the number.  How much is measured over the whole corpus.  A term t reveals
 
     1 - log p(e | t) / log p(e)
 
-of an entity e's information, where p(e | t) is the share of documents with t
-that hold e near it, and p(e) the share of all documents that hold e.  Terms
-over a threshold are generalised to a placeholder, those that tell nearly all
-are removed.  Copies don't make a coincidence a rule: a term has to stand near
-the entity in several different surroundings.
+of an entity e's information, where p(e | t) is the chance that a document with
+t holds e near it, and p(e) the share of all documents that hold e.  Terms over
+a threshold are generalised to a placeholder, those that tell nearly all are
+removed.
+
+Most addresses and numbers occur once or twice, so shares alone say little.
+p(e | t) is the chance that any entity of e's kind stands near t, times the
+chance that it is e, and each is drawn towards its value over all terms by the
+weight of half a document.  Copies don't make a coincidence a rule: documents
+in which t and e have the same surroundings weigh as much as one.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from .blocks import Texts, code_points, find_words, hash_words, text_blocks, wit
 
 KINDS = ("email", "ip", "card", "phone", "term", "removed")
 NEAR = 8
-SURROUNDINGS = 3
+PRIOR = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
 FILTER_CELLS = 20
 
@@ -86,8 +91,12 @@ def hash_terms(terms: list[str]) -> np.ndarray:
 
 
 def locate_entities(docs: DataFrame) -> DataFrame:
-    """For each (key, text): key, spans, and what stands near them as (entity, term, surroundings) hashes; term 0 is the entity itself."""
-    near = T.ArrayType(T.StructType([T.StructField(x, T.LongType()) for x in ("entity", "term", "place")]))
+    """For each (key, text): key, spans, and what stands near them as (kind, entity, term, surroundings).
+
+    All but the kind are hashes.  Term 0 is the entity itself, entity 0 any of
+    the kind.  A text has each entity and term once, with the first surroundings.
+    """
+    near = T.ArrayType(T.StructType([T.StructField(x, T.LongType()) for x in ("kind", "entity", "term", "place")]))
     schema = T.StructType([docs.schema["key"], T.StructField("spans", SPAN), T.StructField("near", near)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,44 +110,97 @@ def locate_entities(docs: DataFrame) -> DataFrame:
                     body = text[start:end].lower() if kind < 2 else _digits(text[start:end])
                     first = len(words)
                     words += [f"{kind}:{body}".replace(" ", ""), "\x00".join([*left, "\x01", *right]), *dict.fromkeys(left + right)]
-                    rows.append((first, len(words)))
+                    rows.append((kind, first, len(words)))
                 found.append(spans)
                 pairs.append(rows)
             hashes = hash_terms(words).tolist() if words else []
-            near_rows = [[(hashes[a], t, hashes[a + 1]) for a, b in rows for t in (0, *hashes[a + 2 : b])] for rows in pairs]
+            near_rows = []
+            for rows in pairs:
+                first_place: dict = {}
+                for kind, a, b in rows:
+                    for term in (0, *hashes[a + 2 : b]):
+                        for entity in (0, hashes[a]):
+                            first_place.setdefault((kind, entity, term), hashes[a + 1])
+                near_rows.append([(*x, place) for x, place in first_place.items()])
             as_dicts = lambda rows, names: [[dict(zip(names, x)) for x in row] for row in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(as_dicts(found, ("kind", "start", "end")), out.field(1).type),
-                                              pa.array(as_dicts(near_rows, ("entity", "term", "place")), out.field(2).type)], schema=out)
+                                              pa.array(as_dicts(near_rows, ("kind", "entity", "term", "place")), out.field(2).type)], schema=out)
 
     return docs.select("key", "text").mapInArrow(run, schema)
 
 
-def locate_terms(docs: DataFrame, cells: np.ndarray) -> DataFrame:
-    """Places (key, term, start, end) of words whose hash falls in one of ``cells``."""
+def likely_words(column: pa.Array, likely: np.ndarray) -> Iterator[tuple]:
+    """For pieces of a text column, the words whose hash falls in a ``likely`` cell: first row, texts, words, hashes, and which of them and of the texts."""
+    for row, _, texts in text_blocks(column):
+        plain = without_marks(texts)
+        words = find_words(plain)
+        hashes = hash_words(plain, words)
+        hit = np.flatnonzero(likely[(hashes >> np.uint64(64 - FILTER_CELLS)).astype(np.int64)])
+        if len(hit):
+            yield row, texts, words, hashes, hit, np.searchsorted(words.first, hit, "right") - 1
+
+
+def pack_cells(terms: DataFrame) -> np.ndarray:
+    """Which cells the hashes in column ``term`` fall in, as bits."""
     marked = np.zeros(1 << FILTER_CELLS, bool)
-    marked[cells] = True
-    packed = np.packbits(marked)
+    cells = terms.select(F.shiftrightunsigned("term", 64 - FILTER_CELLS).cast("int")).distinct().collect()
+    marked[[r[0] for r in cells]] = True
+    return np.packbits(marked)
+
+
+def count_terms(docs: DataFrame, packed: np.ndarray) -> DataFrame:
+    """In how many texts each word (term, term_docs) of the marked cells stands."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely = np.unpackbits(packed).astype(bool)
+        for batch in batches if likely.any() else ():
+            for _, _, _, hashes, hit, text in likely_words(batch.column(1), likely):
+                order = np.lexsort((text, hashes[hit]))
+                term, text = hashes[hit][order], text[order]
+                new = np.append(True, (term[1:] != term[:-1]) | (text[1:] != text[:-1]))
+                term, n = np.unique(term[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(n)], names=["term", "n"])
+
+    return docs.select("key", "text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("term_docs"))
+
+
+def locate_terms(docs: DataFrame, packed: np.ndarray) -> DataFrame:
+    """Places (key, term, start, end) of the words of the marked cells."""
     schema = T.StructType([docs.schema["key"], *(T.StructField(x, T.LongType()) for x in ("term", "start", "end"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likely = np.unpackbits(packed).astype(bool)
         for batch in batches if likely.any() else ():
-            for row, _, texts in text_blocks(batch.column(1)):
-                plain = without_marks(texts)
-                words = find_words(plain)
-                hashes = hash_words(plain, words)
-                hit = np.flatnonzero(likely[(hashes >> np.uint64(64 - FILTER_CELLS)).astype(np.int64)])
-                if len(hit):
-                    text, place = np.searchsorted(words.first, hit, "right") - 1, code_points(texts.data)
-                    base = place[texts.bounds[text]]
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column(0).take(pa.array(row + text)), pa.array(hashes[hit].view(np.int64)),
-                        pa.array(place[words.starts[hit]] - base), pa.array(place[words.ends[hit]] - base)], schema=to_arrow_schema(schema))
+            for row, texts, words, hashes, hit, text in likely_words(batch.column(1), likely):
+                place = code_points(texts.data)
+                base = place[texts.bounds[text]]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(row + text)), pa.array(hashes[hit].view(np.int64)),
+                    pa.array(place[words.starts[hit]] - base), pa.array(place[words.ends[hit]] - base)], schema=to_arrow_schema(schema))
 
     return docs.select("key", "text").mapInArrow(run, schema)
 
 
-def find_disclosures(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise: float = GENERALISE, surroundings: int = SURROUNDINGS) -> DataFrame:
+def telling_terms(docs: DataFrame, entities: DataFrame, generalise: float = GENERALISE) -> DataFrame:
+    """Terms that reveal at least ``generalise`` of some entity's information, and how much (term, revealed)."""
+    total = entities.count()
+    together = (entities.select(F.explode("near").alias("x")).groupBy("x.kind", "x.entity", "x.term", "x.place").agg(F.count("*").alias("docs"))
+                .groupBy("kind", "entity", "term").agg(F.count("*").alias("places"), F.sum("docs").alias("docs")).checkpoint())
+    kinds = together.where("entity = 0 and term = 0").select("kind", F.col("docs").alias("kind_docs"))
+    holds = together.where("entity <> 0 and term = 0").select("kind", "entity", F.col("docs").alias("entity_docs"))
+    beside = together.where("entity = 0 and term <> 0").select("kind", "term", F.col("docs").alias("beside_docs"))
+    # A common word stands near many entities, but in few different ways.
+    ways = together.where("entity <> 0 and term <> 0").join(holds, ["kind", "entity"]).select("kind", "term", "places", "docs", "entity_docs").distinct()
+    known = count_terms(docs, pack_cells(beside))
+    weight = F.col("places") / F.col("docs")
+    of_kind = (weight * F.col("beside_docs") + PRIOR * F.col("kind_docs") / total) / (weight * F.greatest("term_docs", "beside_docs") + PRIOR)
+    of_entity = (weight * F.col("docs") + PRIOR * F.col("entity_docs") / F.col("kind_docs")) / (weight * F.col("beside_docs") + PRIOR)
+    revealed = 1 - F.log(of_kind * of_entity) / F.log(F.col("entity_docs") / F.lit(total + 1))
+    return (ways.join(beside, ["kind", "term"]).join(known, "term").join(F.broadcast(kinds), "kind")
+            .groupBy("term").agg(F.max(revealed).alias("revealed")).where(F.col("revealed") >= generalise))
+
+
+def find_disclosures(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise: float = GENERALISE) -> DataFrame:
     """Every row's key with its spans: an array of (kind, start, end), kinds by their place in ``KINDS``.
 
     Places are in characters, the end excluded, in order of kind and start.
@@ -147,19 +209,9 @@ def find_disclosures(docs: DataFrame, key: str = "doc_id", text: str = "text", g
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     entities = locate_entities(docs).checkpoint()
-    near = entities.select("key", F.explode("near").alias("x")).select("key", "x.*").distinct()
-    together = (near.groupBy("entity", "term", "place").agg(F.count("*").alias("docs"))
-                .groupBy("entity", "term").agg(F.count("*").alias("places"), F.sum("docs").alias("docs")))
-    holds = together.where("term = 0").select("entity", F.col("docs").alias("entity_docs"))
-    pairs = together.where((F.col("term") != 0) & (F.col("places") >= surroundings)).join(holds, "entity").checkpoint()
-    cell = F.shiftrightunsigned("term", 64 - FILTER_CELLS).cast("int")
-    cells = [r[0] for r in pairs.select(cell).distinct().collect()]
-    found = locate_terms(docs, np.array(cells, int)).checkpoint()
-    spread = found.select("key", "term").distinct().groupBy("term").agg(F.count("*").alias("term_docs"))
-    share = F.log(F.least(F.lit(1.0), F.col("docs") / F.col("term_docs"))) / F.log(F.col("entity_docs") / (F.lit(entities.count()) + 1))
-    telling = pairs.join(spread, "term").groupBy("term").agg(F.max(1 - share).alias("revealed")).where(F.col("revealed") >= generalise)
+    telling = telling_terms(docs, entities, generalise).checkpoint()
     kind = F.when(F.col("revealed") >= REMOVE, KINDS.index("removed")).otherwise(KINDS.index("term"))
-    terms = found.join(telling, "term").groupBy("key").agg(F.collect_set(F.struct(kind.alias("kind"), "start", "end")).alias("terms"))
+    terms = locate_terms(docs, pack_cells(telling)).join(telling, "term").groupBy("key").agg(F.collect_set(F.struct(kind.alias("kind"), "start", "end")).alias("terms"))
     return entities.select("key", "spans").join(terms, "key", "left").select(
         F.col("key").alias(key), F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
 

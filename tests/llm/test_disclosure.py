@@ -46,6 +46,25 @@ def test_a_name_that_always_stands_by_one_number_is_removed(spark):
     assert all(clean[k] == texts[k] for k in range(10, 200))
 
 
+def test_names_beside_data_that_occur_once_are_found(spark):
+    rng = random.Random(3)
+    filler = lambda: " ".join(rng.choices([f"word{k}" for k in range(40)], k=12))
+    docs = [(1, f"{filler()} Quillfeather quill@inn.example {filler()}"), (2, f"{filler()} Marrowby +1 555 010 7777 {filler()}"), (3, f"{filler()} Marrowby {filler()}")]
+    docs += [(k, filler()) for k in range(10, 1000)]
+    clean = {r["doc_id"]: r["text"] for r in sanitise(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert "[TERM] [EMAIL]" in clean[1] and "[TERM] [PHONE]" in clean[2] and "[TERM]" in clean[3]
+    assert all(clean[k] == text for k, text in docs[3:])
+    assert all(len(clean[k].split("word")) == 25 for k in (1, 2, 3))
+
+
+def test_copies_of_one_text_weigh_as_one(spark):
+    rng = random.Random(4)
+    filler = lambda: " ".join(rng.choices([f"word{k}" for k in range(40)], k=12))
+    one = f"{filler()} Quillfeather quill@inn.example {filler()}"
+    found = find_disclosures(spark.createDataFrame([(k, one) for k in range(9)] + [(k, filler()) for k in range(10, 1000)], SCHEMA)).where("size(spans) > 0").collect()
+    assert len(found) == 9 and all("removed" not in [KINDS[s["kind"]] for s in r["spans"]] for r in found)
+
+
 def test_redact_names_the_first_of_overlapping_spans():
     assert redact("a 1.2.3.4 b", [(1, 2, 9), (2, 4, 9)]) == "a [IP] b"
     assert redact(None, []) is None
