@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -200,20 +200,30 @@ def telling_terms(docs: DataFrame, entities: DataFrame, generalise: float = GENE
             .groupBy("term").agg(F.max(revealed).alias("revealed")).where(F.col("revealed") >= generalise))
 
 
-def find_disclosures(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise: float = GENERALISE) -> DataFrame:
-    """Every row's key with its spans: an array of (kind, start, end), kinds by their place in ``KINDS``.
+def row_content(key: str, text: str) -> Column:
+    """A row's key with a hash of its text: rows equal in both have the same spans, rows that only share a key have not."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
 
-    Places are in characters, the end excluded, in order of kind and start.
-    Null and empty texts have no spans.  Rows that share a key share the
-    revealing terms found in any of them; a null key has none of those.
-    """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+def spans_by_content(docs: DataFrame, key: str, text: str, generalise: float = GENERALISE) -> DataFrame:
+    """The spans of every row, with its :func:`row_content` as key."""
+    docs = docs.select(row_content(key, text).alias("key"), F.col(text).alias("text"))
     entities = locate_entities(docs).checkpoint()
     telling = telling_terms(docs, entities, generalise).checkpoint()
     kind = F.when(F.col("revealed") >= REMOVE, KINDS.index("removed")).otherwise(KINDS.index("term"))
     terms = locate_terms(docs, pack_cells(telling)).join(telling, "term").groupBy("key").agg(F.collect_set(F.struct(kind.alias("kind"), "start", "end")).alias("terms"))
     return entities.select("key", "spans").join(terms, "key", "left").select(
-        F.col("key").alias(key), F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
+        "key", F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
+
+
+def find_disclosures(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise: float = GENERALISE) -> DataFrame:
+    """Every row's key with its spans: an array of (kind, start, end), kinds by their place in ``KINDS``.
+
+    Places are in characters, the end excluded, in order of kind and start.
+    Null and empty texts have no spans.  Keys may repeat or be null; each row
+    has the spans of its own text.
+    """
+    return spans_by_content(docs, key, text, generalise).select(F.col("key.key").alias(key), "spans")
 
 
 def redact(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
@@ -231,13 +241,12 @@ def redact(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, with personal data and revealing terms replaced in the text.
 
-    Only rows with spans are changed.  Rows without a key keep their terms but
-    lose addresses and numbers like all others.
+    Only rows with spans are changed.  Keys may repeat or be null.
     """
-    spans = find_disclosures(docs.where(F.col(key).isNotNull()), key, text).where(F.size("spans") > 0).select(
-        F.col(key).alias("_key"), F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("_spans")).dropDuplicates(["_key"])
+    spans = spans_by_content(docs, key, text).where(F.size("spans") > 0).select(
+        F.col("key").alias("_content"), F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("_spans")).dropDuplicates(["_content"])
     names = docs.columns
-    joined = docs.join(spans, F.col(key) == F.col("_key"), "left").select(*names, "_spans")
+    joined = docs.join(spans, row_content(key, text) == F.col("_content"), "left").select(*names, "_spans")
     schema = docs.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +254,7 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         for batch in batches:
             texts = batch.column(at).to_pylist()
             spans = [[tuple(s.values()) for s in row or ()] for row in batch.column(len(names)).to_pylist()]
-            clean = pa.array([redact(t, s or (find_personal(t) if t else [])) for t, s in zip(texts, spans)], out.field(at).type)
+            clean = pa.array([redact(t, s) for t, s in zip(texts, spans)], out.field(at).type)
             yield pa.RecordBatch.from_arrays([clean if k == at else batch.column(k) for k in range(len(names))], schema=out)
 
     return joined.mapInArrow(run, schema)

@@ -65,6 +65,16 @@ def test_copies_of_one_text_weigh_as_one(spark):
     assert len(found) == 9 and all("removed" not in [KINDS[s["kind"]] for s in r["spans"]] for r in found)
 
 
+def test_rows_that_share_a_key_are_masked_by_their_own_text(spark):
+    rng = random.Random(5)
+    filler = lambda: " ".join(rng.choices([f"word{k}" for k in range(40)], k=12))
+    texts = ["word1 quill@inn.example word2", "word3 word4 word5 word6 +1 555 010 7777 word7 10.1.2.3", "word8 Quillfeather quill@inn.example"]
+    docs = spark.createDataFrame([(key, text) for key in (1, None) for text in texts] + [(k, filler()) for k in range(10, 1000)], SCHEMA)
+    clean = sanitise(docs).where("doc_id is null or doc_id = 1").collect()
+    for key in (1, None):
+        assert {r["text"] for r in clean if r["doc_id"] == key} == {"word1 [EMAIL] word2", "word3 word4 word5 word6 [PHONE] word7 [IP]", "word8 [TERM] [EMAIL]"}
+
+
 def test_redact_names_the_first_of_overlapping_spans():
     assert redact("a 1.2.3.4 b", [(1, 2, 9), (2, 4, 9)]) == "a [IP] b"
     assert redact(None, []) is None
