@@ -23,17 +23,30 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return judged.where(~F.col("rejected")).select(*docs.columns)
 
 
+def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a number of their own, ``_row``, for document ids may repeat or be null.
+
+    They are written first: numbers given anew at each read could differ.
+    """
+    path = state_path(spark, "corpus_pipeline", uuid.uuid4().hex, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id."""
-    groups = similarity.similar_groups(docs, words=5, percent=80)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the least document id."""
+    rows = numbered_rows(spark, docs)
+    groups = similarity.similar_groups(rows, words=5, percent=80, key="_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the ``benchmark`` table in ``folder``."""
-    leaks = contamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered_rows(spark, docs)
+    leaks = contamination.find_contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import os
 
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, one_of_each_group, run, without_benchmarks
 
 
 def test_stages_keep_the_columns_and_the_clean_documents(spark, data_root):
@@ -14,3 +16,13 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, data_root):
     kept = done.count()
     assert 0 < kept <= docs.count()
     assert done.where("text = decoded_text").count() == kept
+
+
+def test_repeated_and_missing_ids(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    passage = max((r["text"] for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()), key=len)
+    one, other = (" ".join(f"{word}{k}" for k in range(30)) for word in ("river", "market"))
+    docs = spark.createDataFrame([(7, one), (7, one), (None, one), (5, one), (7, "quite another text under the same id"), (None, other), (None, other), (None, passage)], "doc_id long, text string")
+    kept = sorted(map(tuple, one_of_each_group(spark, docs, folder).collect()), key=str)
+    assert kept == sorted([(5, one), (7, "quite another text under the same id"), (None, other), (None, passage)], key=str)
+    assert sorted(map(tuple, without_benchmarks(spark, docs, folder).collect()), key=str) == sorted(map(tuple, docs.where(F.col("text") != passage).collect()), key=str)
