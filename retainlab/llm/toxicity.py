@@ -8,6 +8,10 @@ Viterbi path under a character language model and the cost of each disguise is
 the restored word.  Plain words have a single path and stay as they are, so
 only suspicious ones are decoded.
 
+Between spaced-out letters a space may also end a word.  Letter triples alone
+would break words too often, so there the corpus's frequent words count by how
+often they occur, and others by their letters.
+
 The character model counts letter triples of the whole corpus.  The score is a
 calibrated logistic regression on hashed words and word beginnings of restored
 texts: those that mark labelled toxic documents, as shares of a text's words.
@@ -15,8 +19,10 @@ texts: those that mark labelled toxic documents, as shares of a text's words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .blocks import LOWER_KEYS, SPACE, Texts, find_words, map_texts, per_text, prefix_hashes, span_hashes, text_blocks, without_marks
+from .blocks import LOWER_KEYS, SPACE, Texts, find_words, hash_words, map_texts, per_text, prefix_hashes, span_hashes, text_blocks, without_marks
 from .labelled import feature_rows, sample_labels
 from .logistic import base_rate, fit_weights, held_out_scale, sigmoid
 
@@ -37,19 +43,28 @@ TOXIC_FROM = 0.3
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 # Log10 costs of a look-alike, a repeated letter, a mark between letters and a look-alike that stands for nothing.
 DISGUISE, REPEAT, SEPARATE, DROP = -0.7, -0.3, -0.7, -4.0
+# How many words are known by frequency, and the log10 cost of another one among spaced-out letters.
+WORDS, UNKNOWN = 1 << 17, -2.0
 
 MARKS = "0123456789@$!|+*._~^#-"
 PARTS = re.compile(r"[A-Za-z0-9@$!|+*._~^# -]+|.", re.DOTALL)
 DRAWN_OUT = re.compile(r"([a-z])\1\1+")
-LONGEST = 40
+REMEMBERED = 40
 LETTER = np.zeros(256, np.int64)
 LETTER[97:123] = LETTER[65:91] = np.arange(1, 27)
 
 COLUMNS = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 
 
-def fit_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Log10 probabilities [a, b, c] that letter c follows a and b, over every text; 0 is whatever is no ASCII letter."""
+class Spelling(NamedTuple):
+    """Log10 probabilities [a, b, c] that letter c follows a and b (0 is whatever is no ASCII letter), and of frequent words."""
+
+    letters: np.ndarray
+    words: dict[str, float]
+
+
+def fit_letters(docs: DataFrame, text: str = "text") -> Spelling:
+    """Counts letter triples and words of ASCII letters over every text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27**3, np.int64)
@@ -58,58 +73,103 @@ def fit_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
                 x = LETTER[texts.data]
                 if len(x) > 2:
                     total += np.bincount((x[:-2] * 27 + x[1:-1]) * 27 + x[2:], minlength=27**3)
+                plain = without_marks(texts)
+                words, other = find_words(plain), np.append(0, np.cumsum(x == 0))
+                _, at, n = np.unique(hash_words(plain, words), return_index=True, return_counts=True)
+                starts, ends = words.starts[at], words.ends[at]
+                spelled, raw = other[starts] == other[ends], plain.data.tobytes().lower()
+                found = [raw[i:j].decode() for i, j in zip(starts[spelled].tolist(), ends[spelled].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), pa.array(found, pa.string()), pa.array(n[spelled])], names=["cell", "word", "n"])
         cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.nulls(len(cells), pa.string()), pa.array(total[cells])], names=["cell", "word", "n"])
 
+    seen = docs.select(text).mapInArrow(count, "cell long, word string, n long").groupBy("cell", "word").agg(F.sum("n").alias("n")).checkpoint()
     counts = np.full(27**3, 0.1)
-    for r in docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+    for r in seen.where("cell is not null").collect():
         counts[r["cell"]] += r["n"]
     counts = counts.reshape(27, 27, 27)
-    return np.log10(counts / counts.sum(2, keepdims=True))
+    words = seen.where("word is not null")
+    total = words.agg(F.sum("n")).first()[0]
+    frequent = {r["word"]: math.log10(r["n"] / total) for r in words.orderBy(F.desc("n"), "word").limit(WORDS).collect()}
+    return Spelling(np.log10(counts / counts.sum(2, keepdims=True)).astype(np.float32), frequent)
 
 
 class Restorer:
-    """Viterbi decoding of disguised words, with the words decoded last kept."""
+    """Viterbi decoding of disguised words, with the short ones decoded last kept."""
 
-    def __init__(self, letters: np.ndarray):
-        self.next = letters.tolist()
+    def __init__(self, spelling: Spelling):
+        self.next, self.words = spelling.letters.tolist(), spelling.words
+        self.beginnings = {w[:k] for w in self.words for k in range(len(w) + 1)}
         self.known: dict[str, str] = {}
 
     def decode(self, word: str) -> str:
-        """The likeliest plain word behind ``word``."""
-        paths = {(0, 0): (0.0, "")}
-        low = word.lower()
+        """The likeliest plain text behind ``word``.
+
+        A path's state is its last two letters and, among spaced-out letters,
+        the word so far if a frequent one begins like it.  A path has its cost
+        by letters, its cost without the letters of the word so far, and what it
+        made, as a chain of letters.
+        """
+        spaced = " " in word
+        paths = {(0, 0, "" if spaced else None): (UNKNOWN if spaced else 0.0, 0.0, None)}
+        low, done = word.lower(), []
         drawn = {k for m in DRAWN_OUT.finditer(low) for k in range(m.start() + 1, m.end())}
         for at, c in enumerate(low):
             letters = [(c, 0.0)] if "a" <= c <= "z" else [(x, DISGUISE) for x in LOOKALIKES.get(c, "")]
             then: dict = {}
-            for (a, b), (cost, made) in paths.items():
+            for (a, b, begun), (cost, base, made) in paths.items():
                 for x, extra in letters:
                     code = ord(x) - 96
-                    self._keep(then, (b, code), cost + extra + self.next[a][b][code], made + x)
-                if at in drawn:
-                    self._keep(then, (a, b), cost + REPEAT, made)
-                elif not letters or c in LOOKALIKES:
-                    self._keep(then, (a, b), cost + (DROP if c in LOOKALIKES else SEPARATE), made)
-            paths = then or paths
-        if not paths:
-            return word
-        return max((cost + self.next[a][b][0], made) for (a, b), (cost, made) in paths.items())[1] or word
+                    longer = begun + x if begun is not None and begun + x in self.beginnings else None
+                    self._keep(then, (b, code, longer), cost + extra + self.next[a][b][code], base + extra, (made, x))
+                if c == " " and not b:
+                    self._keep(then, (a, b, begun), cost, base, made)
+                    continue
+                if c == " ":
+                    ended = self._end(a, b, begun, cost, base) + SEPARATE
+                    self._keep(then, (b, 0, ""), ended + UNKNOWN, ended, (made, " "))
+                extra = REPEAT if at in drawn else DROP if c in LOOKALIKES else SEPARATE if not letters else None
+                if extra is not None:
+                    self._keep(then, (a, b, begun), cost + extra, base + extra, made)
+            paths = then
+            if len(paths) == 1:
+                [(state, (cost, base, made))] = paths.items()
+                done += self._unchain(made)
+                paths = {state: (cost, base, None)}
+        made = max(((self._end(*state, cost, base), k, made) for k, (state, (cost, base, made)) in enumerate(paths.items())), key=lambda x: x[:2])[2]
+        return "".join(done + self._unchain(made)) or word
+
+    def _end(self, a: int, b: int, begun: str | None, cost: float, base: float) -> float:
+        """A path's cost if its word ends here."""
+        if begun is not None and not b:
+            return base
+        return max(cost + self.next[a][b][0], base + self.words[begun] if begun in self.words else -math.inf)
 
     @staticmethod
-    def _keep(paths: dict, state: tuple, cost: float, made: str) -> None:
+    def _unchain(made: tuple | None) -> list[str]:
+        out = []
+        while made:
+            made, x = made
+            out.append(x)
+        return out[::-1]
+
+    @staticmethod
+    def _keep(paths: dict, state: tuple, cost: float, base: float, made: tuple | None) -> None:
         if state not in paths or paths[state][0] < cost:
-            paths[state] = (cost, made)
+            paths[state] = (cost, base, made)
 
     def restore(self, word: str) -> str:
         """A suspicious stretch of text in plain letters; marks at its end stay."""
-        if word not in self.known:
+        if word in self.known:
+            return self.known[word]
+        body = word.rstrip(MARKS)
+        parts = PARTS.findall(body) if "@" not in body or "." not in body else [body]
+        made = "".join(self.decode(p) if len(p) > 1 else p for p in parts) + word[len(body) :]
+        if len(word) <= REMEMBERED:
             if len(self.known) > 100_000:
                 self.known.clear()
-            body = word.rstrip(MARKS)
-            parts = PARTS.findall(body) if "@" not in body or "." not in body else [body]
-            self.known[word] = "".join(self.decode(p) if 1 < len(p) <= LONGEST else p for p in parts) + word[len(body) :]
-        return self.known[word]
+            self.known[word] = made
+        return made
 
 
 def suspicious(data: np.ndarray) -> np.ndarray:
@@ -128,7 +188,7 @@ def suspicious(data: np.ndarray) -> np.ndarray:
 
 
 def restore_texts(texts: Texts, restorer: Restorer) -> Texts:
-    """The texts with disguised words restored; single letters in a row are read as one word."""
+    """The texts with disguised words restored; single letters in a row are read together."""
     data, bounds = texts
     words = find_words(texts)
     hit = np.unique(np.searchsorted(words.starts, suspicious(data), "right") - 1)
@@ -172,12 +232,14 @@ def telling_words(texts: list[np.ndarray], labels: np.ndarray, most: int = TELLI
     return np.sort(values[best[strength[best] > 1]])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, letters: np.ndarray, label: str = "toxic", key: str = "doc_id", text: str = "text", per_label: int = 1000) -> tuple[np.ndarray, float]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, letters: Spelling, label: str = "toxic", key: str = "doc_id", text: str = "text", per_label: int = 1000) -> tuple[np.ndarray, float]:
     """Calibrated weights by bucket and an intercept, learned from at most ``per_label`` restored documents of each label (0 or 1)."""
-    letters = letters.astype(np.float32)
+    made: list = []
 
     def compute(texts: Texts) -> Iterator[np.ndarray]:
-        buckets, first = word_buckets(restore_texts(texts, Restorer(letters)))
+        if not made:
+            made.append(Restorer(letters))
+        buckets, first = word_buckets(restore_texts(texts, made[0]))
         for a, b in zip(first[:-1], first[1:]):
             found, count = np.unique(np.concatenate([x[a:b] for x in buckets]), return_counts=True)
             yield np.concatenate([found, count / max(b - a, 1)])
@@ -210,12 +272,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, letters: np.ndarray, label:
     return table, slope * b + intercept
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], letters: np.ndarray, text: str = "text", toxic_from: float = TOXIC_FROM) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], letters: Spelling, text: str = "text", toxic_from: float = TOXIC_FROM) -> DataFrame:
     """Add score (probability of label 1) and predicted (1 from ``toxic_from``) to the rows of ``docs``, in place of the text.
 
     Null, empty and wordless texts score as a text that says nothing either way.
     """
-    (table, intercept), letters, made = model, letters.astype(np.float32), []
+    (table, intercept), made = model, []
 
     def compute(texts: Texts) -> list:
         if not made:

@@ -29,6 +29,14 @@ def test_disguised_words_are_restored(fitted):
     assert [restorer.restore(w) for w in ("1d10t", "m0r0n", "st*upid", "stuuupid", "l o s e r")] == ["idiot", "moron", "stupid", "stupid", "loser"]
 
 
+def test_spaced_out_sentences_keep_their_words(fitted):
+    restorer = Restorer(fitted[0])
+    for text in ("some moron", "loser walked home", "people walked along the river with some stupid idiot after work"):
+        assert restorer.restore(" ".join(text.replace(" ", ""))) == text
+    assert restorer.restore("l 0 s e r  m o r 0 n") == "loser moron"
+    assert restorer.restore("m0r0n" * 20) == "moron" * 20
+
+
 def test_disguised_insults_score_like_plain_ones(spark, fitted):
     letters, model = fitted
     rows = score_toxicity(spark.createDataFrame(texts(2, 200, DISGUISED), SCHEMA), model, letters).collect()
