@@ -1,7 +1,7 @@
 """Reports over a folder of corpus tables: each applies one operator of this package to a whole table.
 
 Every function takes a session and the folder that holds ``documents``,
-``labels``, ``benchmark``, ``pages`` and ``conversations`` as Parquet.
+``labels``, ``benchmark``, ``embeddings``, ``pages`` and ``conversations`` as Parquet.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, contamination, disclosure, hosts, language, likelihood, quality, similarity, toxicity
+from . import alignment, bpe, chat, contamination, disclosure, hosts, language, likelihood, negatives, packing, quality, similarity, toxicity
 
 # Which hosts and paths the URL report allows and blocks.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -87,3 +87,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     letters = toxicity.fit_letters(docs)
     model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out(4, 2)), letters)
     return toxicity.score_toxicity(docs, model, letters)
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with the labels of every seventh one moved on by one."""
+    vectors = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) != float("inf")), F.lit(False)))
+    label = F.when(F.col("vec_id") % 7 == 0, F.pmod(F.col("label") + 1, F.lit(10))).otherwise(F.col("label"))
+    rows = vectors.select("vec_id", label.alias("label"), F.when(finite, negatives.scaled("embedding")).alias("embedding"))
+    return negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' pieces with their place in training sequences of 2048 tokens."""
+    packed = packing.pack_texts(_table(spark, folder, "documents").select("doc_id", "text"), keep_ids=False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary correspond in all documents."""
+    return alignment.align_tokens(_table(spark, folder, "documents"))
