@@ -161,11 +161,11 @@ def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def map_texts(df: DataFrame, text: str, compute: Callable[[Texts], list], columns: T.StructType) -> DataFrame:
-    """Add ``columns`` to the rows of ``df`` in place of its text.
+    """Add ``columns`` to the rows of ``df`` in place of its text and of columns with their names.
 
     ``compute`` gets some texts and returns one array for each new column.
     """
-    keep = [f for f in df.schema.fields if f.name != text]
+    keep = [f for f in df.schema.fields if f.name not in (text, *columns.names)]
     schema = T.StructType([*keep, *columns.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,8 @@ KINDS = ("email", "ip", "card", "phone", "term", "removed")
 NEAR = 8
 PRIOR = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
-FILTER_CELLS = 20
+# Up to so many terms are looked up in each task; more are joined by a shuffle.
+MOST_TERMS = 1 << 22
 
 # An address has one @, so each @ is tried once with all that may stand before it.
 MAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -129,32 +130,51 @@ def locate_entities(docs: DataFrame) -> DataFrame:
     return docs.select("key", "text").mapInArrow(run, schema)
 
 
-def likely_words(column: pa.Array, likely: np.ndarray) -> Iterator[tuple]:
-    """For pieces of a text column, the words whose hash falls in a ``likely`` cell: first row, texts, words, hashes, and which of them and of the texts."""
+class TermSet:
+    """Hashes of terms, to find them among many words.
+
+    A table of 32 bits or more for each term rules out nearly all other words,
+    the sorted hashes the rest.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.unique(hashes.view(np.uint64))
+        self.shift = np.uint64(64 - max(10, len(self.hashes).bit_length() + 5))
+        cells = self.hashes >> self.shift
+        self.bits = np.zeros(1 << (61 - int(self.shift)), np.uint8)
+        np.bitwise_or.at(self.bits, (cells >> np.uint64(3)).astype(np.int64), np.uint8(1) << (cells & np.uint64(7)).astype(np.uint8))
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of ``hashes`` are terms."""
+        cells = hashes >> self.shift
+        likely = np.flatnonzero(self.bits[(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8) & 1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+        return likely[self.hashes[at] == hashes[likely]]
+
+
+def term_set(terms: DataFrame) -> TermSet | None:
+    """The hashes in column ``term``, or None if they are too many for a task's memory."""
+    distinct = terms.select("term").distinct()
+    return TermSet(distinct.toPandas()["term"].to_numpy(np.int64)) if distinct.count() <= MOST_TERMS else None
+
+
+def find_terms(column: pa.Array, terms: TermSet | None) -> Iterator[tuple]:
+    """For pieces of a text column, the words that are ``terms``, or all: first row, texts, words, hashes, and which of them and of the texts."""
     for row, _, texts in text_blocks(column):
         plain = without_marks(texts)
         words = find_words(plain)
         hashes = hash_words(plain, words)
-        hit = np.flatnonzero(likely[(hashes >> np.uint64(64 - FILTER_CELLS)).astype(np.int64)])
+        hit = np.arange(len(hashes)) if terms is None else terms.places(hashes)
         if len(hit):
             yield row, texts, words, hashes, hit, np.searchsorted(words.first, hit, "right") - 1
 
 
-def pack_cells(terms: DataFrame) -> np.ndarray:
-    """Which cells the hashes in column ``term`` fall in, as bits."""
-    marked = np.zeros(1 << FILTER_CELLS, bool)
-    cells = terms.select(F.shiftrightunsigned("term", 64 - FILTER_CELLS).cast("int")).distinct().collect()
-    marked[[r[0] for r in cells]] = True
-    return np.packbits(marked)
-
-
-def count_terms(docs: DataFrame, packed: np.ndarray) -> DataFrame:
-    """In how many texts each word (term, term_docs) of the marked cells stands."""
+def count_terms(docs: DataFrame, terms: TermSet | None) -> DataFrame:
+    """In how many texts each of the terms stands (term, term_docs); of all words if the terms are None."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely = np.unpackbits(packed).astype(bool)
-        for batch in batches if likely.any() else ():
-            for _, _, _, hashes, hit, text in likely_words(batch.column(1), likely):
+        for batch in batches if terms is None or len(terms.hashes) else ():
+            for _, _, _, hashes, hit, text in find_terms(batch.column(1), terms):
                 order = np.lexsort((text, hashes[hit]))
                 term, text = hashes[hit][order], text[order]
                 new = np.append(True, (term[1:] != term[:-1]) | (text[1:] != text[:-1]))
@@ -164,14 +184,13 @@ def count_terms(docs: DataFrame, packed: np.ndarray) -> DataFrame:
     return docs.select("key", "text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("term_docs"))
 
 
-def locate_terms(docs: DataFrame, packed: np.ndarray) -> DataFrame:
-    """Places (key, term, start, end) of the words of the marked cells."""
+def locate_terms(docs: DataFrame, terms: TermSet | None) -> DataFrame:
+    """Places (key, term, start, end) of the terms; of all words if they are None."""
     schema = T.StructType([docs.schema["key"], *(T.StructField(x, T.LongType()) for x in ("term", "start", "end"))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely = np.unpackbits(packed).astype(bool)
-        for batch in batches if likely.any() else ():
-            for row, texts, words, hashes, hit, text in likely_words(batch.column(1), likely):
+        for batch in batches if terms is None or len(terms.hashes) else ():
+            for row, texts, words, hashes, hit, text in find_terms(batch.column(1), terms):
                 place = code_points(texts.data)
                 base = place[texts.bounds[text]]
                 yield pa.RecordBatch.from_arrays([
@@ -191,7 +210,7 @@ def telling_terms(docs: DataFrame, entities: DataFrame, generalise: float = GENE
     beside = together.where("entity = 0 and term <> 0").select("kind", "term", F.col("docs").alias("beside_docs"))
     # A common word stands near many entities, but in few different ways.
     ways = together.where("entity <> 0 and term <> 0").join(holds, ["kind", "entity"]).select("kind", "term", "places", "docs", "entity_docs").distinct()
-    known = count_terms(docs, pack_cells(beside))
+    known = count_terms(docs, term_set(beside))
     weight = F.col("places") / F.col("docs")
     of_kind = (weight * F.col("beside_docs") + PRIOR * F.col("kind_docs") / total) / (weight * F.greatest("term_docs", "beside_docs") + PRIOR)
     of_entity = (weight * F.col("docs") + PRIOR * F.col("entity_docs") / F.col("kind_docs")) / (weight * F.col("beside_docs") + PRIOR)
@@ -211,7 +230,7 @@ def spans_by_content(docs: DataFrame, key: str, text: str, generalise: float = G
     entities = locate_entities(docs).checkpoint()
     telling = telling_terms(docs, entities, generalise).checkpoint()
     kind = F.when(F.col("revealed") >= REMOVE, KINDS.index("removed")).otherwise(KINDS.index("term"))
-    terms = locate_terms(docs, pack_cells(telling)).join(telling, "term").groupBy("key").agg(F.collect_set(F.struct(kind.alias("kind"), "start", "end")).alias("terms"))
+    terms = locate_terms(docs, term_set(telling)).join(telling, "term").groupBy("key").agg(F.collect_set(F.struct(kind.alias("kind"), "start", "end")).alias("terms"))
     return entities.select("key", "spans").join(terms, "key", "left").select(
         "key", F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
 

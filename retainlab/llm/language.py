@@ -113,7 +113,8 @@ def identify_languages(docs: DataFrame, model: Centroids, text: str = "text", ne
     score is the cosine with the nearest centroid, 0 to 1.  A text without a
     letter (null and empty ones too) is ``und``, scores 0 and is rejected; a
     text whose score is under ``nearest`` keeps its nearest language and is
-    rejected.  Equally near centroids: the first language by name.
+    rejected.  Equally near centroids: the first language by name.  A column
+    of ``docs`` named like a new one is replaced.
     """
 
     def compute(texts: Texts) -> list:

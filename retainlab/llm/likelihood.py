@@ -173,7 +173,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
 
     Tokens are the words and one end.  base_score adds up log10 of each
     token's smoothed share of the training tokens, score the model's log10
-    probabilities.  A null or empty text is an end alone.
+    probabilities.  A null or empty text is an end alone.  A column of
+    ``docs`` named like a new one is replaced; ``docs`` needs one that stays.
     """
     _, words, seen, classes, follows, shares, ends, tokens, distinct = model
     known = np.append(np.log10(seen + 1.0), 0)
@@ -190,14 +191,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[rare].view(np.int64)))
         return [np.diff(first), per_text(at >= 0, found.first), per_text(count, found.first) + np.log10(ends + 1), score, lists]
 
-    scored = map_texts(docs, text, compute, COLUMNS).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    keep = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    scored = map_texts(docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text")), "text", compute, COLUMNS).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     least = int(seen.min()) if len(seen) == HEAD else 1 << 62
     tail = (scored.select("row", F.explode("rare").alias("word")).join(model.counts.where(F.col("n") <= least), "word")
             .groupBy("row").agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("n") + 1)).alias("tail_counts")))
     rest = F.coalesce("tail_counts", F.lit(0.0))
-    keep = [c for c in docs.columns if c != text]
     return scored.join(tail, "row", "left").select(
-        *keep, "n_tokens",
+        "kept.*", "n_tokens",
         (F.col("head_known") + F.coalesce("tail_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("head_counts") + rest - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),

@@ -30,6 +30,7 @@ from .components import connected_components
 
 FREQUENT = 1 << 17
 BLOCK_SETS, BLOCK_NGRAMS = 500, 1_000_000
+MET_SETS = 1 << 20
 
 
 def ngram_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
@@ -225,21 +226,30 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     order = spark.sparkContext.broadcast(NgramOrder(frequent_ngrams(docs, words)))
 
     def digest(texts: Texts) -> list:
-        sizes, ids, parts = [], [], []
-        for x in ngram_sets(texts, words):
-            sizes.append(len(x))
-            ids.append(set_id(x) if len(x) else None)
-            parts.append(range_hashes(x, ~order.value.locate(x)[1], percent).view(np.int64) if len(x) else x.view(np.int64))
-        offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return [sizes, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))]
-
-    digests = map_texts(docs, "text", digest, T.StructType([
-        T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType()), T.StructField("parts", T.ArrayType(T.LongType()))])).checkpoint()
-    sets = digests.where("key is not null and set is not null").groupBy("set").agg(F.min_by("parts", "key").alias("parts"), F.min("key").alias("key"), F.max("n_shingles").alias("n"))
-    shared = sets.select(F.explode("parts").alias("part"), "set").repartition("part").sortWithinPartitions("part", "set")
+        found = [(len(x), set_id(x) if len(x) else None) for x in ngram_sets(texts, words)]
+        return [list(x) for x in zip(*found)]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each set's parts; of equal sets that a task meets, the first one's."""
+        met: set = set()
+        for batch in batches:
+            for _, _, texts in text_blocks(batch.column(0)):
+                met = met if len(met) < MET_SETS else set()
+                ids, hashes = [], []
+                for x in ngram_sets(texts, words):
+                    if len(x) and (name := set_id(x)) not in met:
+                        met.add(name)
+                        ids.append(name)
+                        hashes.append(range_hashes(x, ~order.value.locate(x)[1], percent).view(np.int64))
+                if ids:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), pa.array(np.repeat(ids, list(map(len, hashes))))], names=["part", "set"])
+
+    digests = map_texts(docs, "text", digest, T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set", T.LongType())])).checkpoint()
+    sets = digests.where("key is not null and set is not null").groupBy("set").agg(F.min("key").alias("key"), F.max("n_shingles").alias("n"))
+    shared = docs.where("key is not null").select("text").mapInArrow(parts, "part long, set long").repartition("part").sortWithinPartitions("part", "set")
     families = connected_components(shared.mapInArrow(star_edges, "a long, b long"))
 
-    members = families.withColumnRenamed("node", "set").join(sets.drop("parts"), "set").checkpoint()
+    members = families.withColumnRenamed("node", "set").join(sets, "set").checkpoint()
     size = members.groupBy("root").agg(F.expr(f"cast(greatest(1, ceil(count(*) / {BLOCK_SETS}), ceil(sum(n) / {BLOCK_NGRAMS})) as int)").alias("blocks"))
     chosen = members.join(size, "root").select("key", "set", "root", "blocks")
 
@@ -259,6 +269,6 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     links = full.groupBy("root", "low", "high").applyInArrow(join, "a long, b long")
     groups = connected_components(links)
-    rooted = digests.drop("parts").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")).select("key", "n_shingles", "root")
+    rooted = digests.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")).select("key", "n_shingles", "root")
     least = rooted.where("root is not null").groupBy("root").agg(F.min("key").alias("least"))
     return rooted.join(least, "root", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("key").isNotNull(), F.coalesce("least", "key")).alias("component_id"))

@@ -276,6 +276,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], letters: Sp
     """Add score (probability of label 1) and predicted (1 from ``toxic_from``) to the rows of ``docs``, in place of the text.
 
     Null, empty and wordless texts score as a text that says nothing either way.
+    A column of ``docs`` named like a new one is replaced.
     """
     (table, intercept), made = model, []
 

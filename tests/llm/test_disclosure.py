@@ -3,7 +3,10 @@
 import random
 import re
 
-from retainlab.llm.disclosure import KINDS, find_disclosures, find_personal, passes_luhn, redact, sanitise
+import numpy as np
+
+from retainlab.llm import disclosure
+from retainlab.llm.disclosure import KINDS, TermSet, find_disclosures, find_personal, passes_luhn, redact, sanitise
 
 SCHEMA = "doc_id long, text string"
 PATTERNS = [
@@ -88,3 +91,20 @@ def test_odd_rows(spark):
     assert clean.columns == docs.columns
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([(1, None, 1), (2, "", 2), (None, "[EMAIL]", 3), (4, "[EMAIL]", 4), (4, "[EMAIL]", 4)], key=str)
     assert find_disclosures(docs.limit(0)).count() == sanitise(docs.limit(0)).count() == 0
+
+
+def test_term_sets_find_their_terms_and_nothing_else():
+    rng = np.random.default_rng(2)
+    words = np.unique(rng.integers(0, 1 << 63, 50_000).astype(np.uint64) * np.uint64(2) + np.uint64(1))
+    rng.shuffle(words)
+    for n in (1, 3000):
+        terms = TermSet(words[:n].view(np.int64))
+        assert terms.places(words).tolist() == list(range(n))
+
+
+def test_too_many_terms_are_joined_instead(spark, monkeypatch):
+    texts = [(k, f"{'Wendelin' if k % 7 == 0 else 'someone'} lives here, mail w{k % 7}@example.org please") for k in range(60)]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    usual = sorted(map(str, find_disclosures(docs).collect()))
+    monkeypatch.setattr(disclosure, "MOST_TERMS", 0)
+    assert sorted(map(str, find_disclosures(docs).collect())) == usual
