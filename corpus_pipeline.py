@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,34 +20,41 @@ from retainlab.session import state_path
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
-    judged = language.identify_languages(docs.select(*docs.columns, F.col("text").alias("_read")), language.fit_languages(docs), "_read")
-    return judged.where(~F.col("rejected")).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    return language.identify_languages(packed, language.fit_languages(docs)).where(~F.col("rejected")).select("row.*")
 
 
-def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a number of their own, ``_row``, for document ids may repeat or be null.
+def told_apart(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``row``, each with a ``place`` of its own, for document ids may repeat or be null.
 
-    They are written first: numbers given anew at each read could differ.
+    A row read from a file has its place there.  Other rows are written first,
+    with numbers, for numbers given anew at each read could differ.
     """
+    row = F.struct(*docs.columns).alias("row")
+    if "_metadata" not in docs.columns:
+        try:
+            return docs.select(F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("place"), row)
+        except AnalysisException:
+            pass
     path = state_path(spark, "corpus_pipeline", uuid.uuid4().hex, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("place"), row).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the least document id."""
-    rows = numbered_rows(spark, docs)
-    groups = similarity.similar_groups(rows, words=5, percent=80, key="_row")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = told_apart(spark, docs)
+    groups = similarity.similar_groups(rows.select("place", "row.text"), words=5, percent=80, key="place")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")
+    kept = groups.join(rows.select("place", "row.doc_id"), "place").groupBy("component_id").agg(F.min(order).alias("first")).select("first.place")
+    return rows.join(kept, "place", "left_semi").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the ``benchmark`` table in ``folder``."""
-    rows = numbered_rows(spark, docs)
-    leaks = contamination.find_contamination(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), key="_row")
-    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    rows = told_apart(spark, docs)
+    leaks = contamination.find_contamination(rows.select("place", "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"), key="place")
+    return rows.join(leaks.select("place").distinct(), "place", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
