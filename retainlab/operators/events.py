@@ -203,5 +203,11 @@ def normalised_events(events: DataFrame, members: DataFrame, *, days: int = 7, t
 
 
 def union_events(events: DataFrame, members: DataFrame, *, days: int = 7) -> DataFrame:
-    """The distinct week-one observation events (equal in all 13 columns kept once)."""
-    return normalised_events(events, members, days=days).distinct()
+    """The distinct week-one observation events (equal in all 13 columns kept once).
+
+    Repeats are removed before the join, on a key that holds the event time, so
+    a very active player's events spread over many tasks. A member has one row
+    per install date, so the join brings no repeats back.
+    """
+    distinct = events.where(F.col("obs_ok")).select(*KEY, "ts", "level", "challenge_date", "coin_after", "name", "type").distinct()
+    return member_events(distinct, members, first_day=0, last_day=days - 1).select(*NORMALISED_EVENT.fieldNames())

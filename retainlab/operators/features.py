@@ -3,12 +3,12 @@
 The plan is built for skewed keys (one test account can own a large share of
 all events) and for many cohorts at once:
 
-1. Challenge rows are deduplicated on (player, ts, level, challenge date), the
-   columns that make two union rows equal. The key includes ``ts``, so even a
-   very hot player spreads over many tasks.
-2. All unified events are aggregated per player and calendar day, with
-   partial (map-side) aggregation. Only combinable aggregates are used, so a
-   hot player sends one partial row per map task and day to the shuffle.
+1. All unified events are aggregated per player and calendar day, challenge
+   rows also by (ts, level, challenge date), the columns that make two union
+   rows equal. So repeats collapse without a second scan, and as the key
+   includes ``ts``, even a very hot player spreads over many tasks. Map-side,
+   all other events of a player and day become one row.
+2. The challenge rows of a player and day are counted and joined to the rest.
 3. The player-day rows, far fewer than events, are joined to the members on
    the player key; the day offset then decides the window, so each member is
    matched with its own install date.
@@ -25,17 +25,6 @@ from retainlab.functions.columns import day_offset, latest
 from retainlab.operators.events import TYPE_PLAY_LEVEL
 from retainlab.schemas import KEY, MEMBER_KEY, REPORT_COLUMNS
 
-_CHALLENGE_IDENTITY = KEY + ["ts", "level", "challenge_date", "coin_after", "name", "type", "obs_ok", "ret_ok", "source"]
-
-
-def _dedup_challenges(events: DataFrame) -> DataFrame:
-    """Collapse rows equal in every column but ``recv_ts`` among challenge rows,
-    keeping the earliest arrival. Other rows pass through untouched."""
-    is_ch = F.col("challenge_date").isNotNull()
-    ch = events.where(is_ch).groupBy(*_CHALLENGE_IDENTITY).agg(F.min("recv_ts").alias("recv_ts"))
-    return events.where(~is_ch).unionByName(ch)
-
-
 def player_activity(events: DataFrame, *, arrival_day: Column | None = None) -> DataFrame:
     """Per player and event day (and arrival day, when given) partial aggregates.
 
@@ -43,20 +32,30 @@ def player_activity(events: DataFrame, *, arrival_day: Column | None = None) ->
     grain lets a later step rebuild reports from the rows that had arrived by
     a cut-off, without re-reading the logs.
     """
-    ev = _dedup_challenges(events).withColumn("event_date", F.to_date("ts"))
-    grain = KEY + ["event_date"]
+    is_challenge = F.col("challenge_date").isNotNull()
+    ev = events.withColumn("event_date", F.to_date("ts")).withColumn("challenge", F.when(is_challenge, F.struct("ts", "level", "challenge_date")))
+    grain, arrived = KEY + ["event_date"], []
+    once = grain + ["challenge"]
     if arrival_day is not None:
-        ev = ev.withColumn("arrival_day", arrival_day)
+        # Of a repeated challenge row the earliest arrival counts.
+        ev = ev.withColumn("arrival", arrival_day).withColumn("own_arrival", F.when(~is_challenge, F.col("arrival")))
+        once, arrived = once + ["own_arrival"], [F.min("arrival").alias("arrival_day")]
         grain = grain + ["arrival_day"]
     obs = F.col("obs_ok")
-    return ev.groupBy(*grain).agg(
+    distinct = ev.groupBy(*once).agg(
         F.max(obs).alias("obs_any"),
         F.max(F.when(obs & (F.col("type") == TYPE_PLAY_LEVEL), F.col("level"))).alias("level_max"),
         F.max(F.when(obs, latest("ts", "coin_after"))).alias("coin_last"),
         F.max(F.when(obs, latest("ts", "name"))).alias("enjoy_last"),
-        F.collect_set(F.when(obs, F.col("challenge_date"))).alias("challenge_dates"),
-        F.count(F.when(obs & F.col("challenge_date").isNotNull(), F.lit(1))).alias("challenge_rows"),
         F.min(F.when(F.col("ret_ok"), F.col("ts"))).alias("first_ret_ts"),
+        *arrived,
+    )
+    counted = F.col("obs_any") & F.col("challenge").isNotNull()
+    return distinct.groupBy(*grain).agg(
+        *[F.max(c).alias(c) for c in ("obs_any", "level_max", "coin_last", "enjoy_last")],
+        F.collect_set(F.when(counted, F.col("challenge.challenge_date"))).alias("challenge_dates"),
+        F.count(F.when(counted, F.lit(1))).alias("challenge_rows"),
+        F.min("first_ret_ts").alias("first_ret_ts"),
     )
 
 
@@ -186,3 +185,35 @@ def day_offsets(events: DataFrame, members: DataFrame, *, last_day: int) -> Data
         .where(F.col("day_offset").between(0, last_day))
         .select(*MEMBER_KEY, "day_offset")
     )
+
+
+def active_day_bits(events: DataFrame, members: DataFrame, *, last_day: int) -> DataFrame:
+    """Each member's active days as two bit sets: ``observed`` for days with
+    activity that counts as observation, ``returned`` for days with activity
+    that counts as a return. Bit ``d`` stands for ``d`` days after the install.
+
+    Any window's active days and returns can be read from them, so comparing
+    windows takes one pass over the logs. Holds up to 63 days.
+    """
+    daily = events.groupBy(*KEY, F.to_date("ts").alias("event_date")).agg(F.max("obs_ok").alias("obs"), F.max("ret_ok").alias("ret"))
+    rows = (
+        daily.join(members.select(*MEMBER_KEY), KEY, "inner")
+        .withColumn("d", day_offset("event_date", "install_date"))
+        .where(F.col("d").between(0, last_day))
+    )
+    bits = lambda flag: F.bit_or(F.when(F.col(flag), F.expr("shiftleft(1L, d)")).otherwise(F.lit(0).cast("long")))
+    return rows.groupBy(*MEMBER_KEY).agg(bits("obs").alias("observed"), bits("ret").alias("returned"))
+
+
+def window_activity(bits: DataFrame, windows: list[int]) -> DataFrame:
+    """One row per member and window length with at least one active day in it:
+    ``window_days``, ``load_days`` and ``retained`` (active in the equally long
+    window that follows), from :func:`active_day_bits`."""
+    n = bits.withColumn("window_days", F.explode(F.array(*[F.lit(w) for w in windows])))
+    mask = F.expr("shiftleft(1L, window_days) - 1")
+    return n.select(
+        *MEMBER_KEY,
+        "window_days",
+        F.bit_count(F.col("observed").bitwiseAND(mask)).cast("bigint").alias("load_days"),
+        (F.expr("shiftright(returned, window_days)").bitwiseAND(mask) != 0).cast("int").alias("retained"),
+    ).where(F.col("load_days") > 0)

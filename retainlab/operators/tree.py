@@ -1,10 +1,12 @@
 """Binary classification trees grown with DataFrame histograms.
 
-A tree is grown level by level. At each level every training row is routed
-to its current node with map lookups (no Python per row), the rows are
-exploded into (tree, node, feature, value) class counts, and an ordered
-window over each (tree, node, feature) turns the counts into running sums,
-so every midpoint between consecutive distinct values is scored at once.
+A tree is grown level by level. Every training row carries its current node
+as a column; a level looks up that node's split in a small broadcast table and
+moves the row to one of the children, so the work per row does not depend on
+how many splits a tree has. The rows are exploded into (tree, node, feature,
+value) class counts, and an ordered window over each (tree, node, feature)
+turns the counts into running sums, so every midpoint between consecutive
+distinct values is scored at once.
 Only the best split of each node reaches the driver, which therefore holds
 the model (at most 2^(depth+1) nodes per tree) and never the rows.
 
@@ -12,7 +14,8 @@ Several trees (for example one per cross-validation fold) grow in the same
 pass: ``tree`` is simply part of every grouping key.
 
 Split choice: the lowest row-weighted Gini impurity of the two children,
-ties to the earlier feature, then the lower threshold. A node splits while
+ties to the earlier feature, then the lower threshold. Impurities are
+fractions of row counts and are compared exactly. A node splits while
 it is above the depth limit, holds both labels and has a feature with two
 distinct values, even when the best split gains nothing. Node ids follow
 heap numbering: root 1, children ``2i`` (``value <= threshold``) and ``2i+1``.
@@ -22,18 +25,21 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retainlab.schemas import FEATURES
+from retainlab.session import materialize
 
-# Impurity values are compared after rounding to this many decimals, so that
-# splits that are equal in exact arithmetic tie despite floating-point noise.
-TIE_DECIMALS = 12
-# Node keys in lookup maps are ``tree * NODE_SPACE + node_id``.
-NODE_SPACE = 1 << 16
+# Impurities are written out by long division, so many digits at a time. Two
+# different ones of a node with n rows differ within 4 log10(n) digits: enough
+# for ten billion rows.
+DIGITS, DIVISIONS = 12, 4
+# After so many levels the moved rows are written out instead of moved again.
+CARRIED_LEVELS = 4
 
 NODE_SCHEMA = T.StructType(
     [
@@ -56,7 +62,6 @@ class Node:
     n1: int
     feature: int | None = None  # index into the feature list; None at a leaf
     threshold: float | None = None
-    child_impurity: float | None = None  # row-weighted Gini of the best split's children
 
     @property
     def depth(self) -> int:
@@ -83,7 +88,7 @@ class Node:
         return self.n1 / self.n if self.n else 0.0
 
     def as_leaf(self) -> "Node":
-        return replace(self, feature=None, threshold=None, child_impurity=None)
+        return replace(self, feature=None, threshold=None)
 
 
 Tree = dict[int, Node]  # node_id -> node
@@ -103,49 +108,34 @@ def fixed_tree(feature: str, threshold: float, left: int, right: int, features=F
 BOOTSTRAP_TREE = fixed_tree("load_days", 4.5, 0, 1)
 
 
-def _split_arrays(trees: dict[int, Tree], space: int) -> tuple[Column, Column, Column]:
-    """Split keys (``tree * space + node``), their feature (1-based) and threshold,
-    as three aligned literal arrays holding only the split nodes."""
-    keys, feats, thrs = [], [], []
-    for tid in sorted(trees):
-        for nid in sorted(trees[tid]):
-            node = trees[tid][nid]
-            if node.feature is not None:
-                keys.append(tid * space + nid)
-                feats.append(node.feature + 1)
-                thrs.append(float(node.threshold))
-    return (
-        F.array(*[F.lit(k).cast("long") for k in keys]),
-        F.array(*[F.lit(v) for v in feats]),
-        F.array(*[F.lit(v) for v in thrs]),
-    )
-
+def split_table(spark: SparkSession, trees: dict[int, Tree], only: set[tuple[int, int]] | None = None) -> DataFrame:
+    """The splits of some trees, or those of the nodes in ``only``: tree, node,
+    feature (1-based) and threshold, and whether each child can split further.
 
-def route(trees: dict[int, Tree], features: Column, tree_id: Column, depth: int) -> Column:
-    """Node id a row reaches after at most ``depth`` splits (it stops at leaves).
-
-    One ``aggregate`` over the levels keeps the running node id in a lambda
-    variable; each level looks the node up among the split nodes only, so the
-    plan holds one literal per split and grows linearly with depth.
+    Model metadata: at most 2^depth rows per tree.
     """
-    if depth <= 0 or not any(n.feature is not None for t in trees.values() for n in t.values()):
-        return F.lit(1).cast("long")
-    space = NODE_SPACE
-    ka, fa, ta = _split_arrays(trees, space)
-    base = tree_id.cast("long") * space
+    can_split = lambda n: bool(n and n.n0 and n.n1)
+    rows = [
+        (t, n.node_id, n.feature + 1, float(n.threshold), can_split(tree.get(2 * n.node_id)), can_split(tree.get(2 * n.node_id + 1)))
+        for t, tree in trees.items()
+        for n in tree.values()
+        if n.feature is not None and (only is None or (t, n.node_id) in only)
+    ]
+    return spark.createDataFrame(rows, "tree int, node long, split_feature int, split_threshold double, left_open boolean, right_open boolean")
 
-    def step(node, _k):
-        pos = F.array_position(ka, base + node).cast("int")
-        f = F.when(pos > 0, F.element_at(fa, F.greatest(pos, F.lit(1))))
-        go_right = (F.element_at(features, F.coalesce(f, F.lit(1))) > F.element_at(ta, F.greatest(pos, F.lit(1)))).cast("long")
-        return F.when(f.isNotNull(), node * 2 + go_right).otherwise(node)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(1).cast("long"), step)
+def _goes_right(features: str) -> Column:
+    return F.element_at(features, F.col("split_feature")) > F.col("split_threshold")
 
 
-def with_route(df: DataFrame, trees: dict[int, Tree], features: str, tree_id: Column, depth: int, out: str = "node") -> DataFrame:
-    """Adds ``out``: the node each row reaches after at most ``depth`` splits."""
-    return df.withColumn(out, route(trees, F.col(features), tree_id, depth))
+def _next_level(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Rows of the split nodes, each moved to its child; rows of children that can't split are dropped."""
+    right = _goes_right("x")
+    return (
+        rows.join(F.broadcast(splits), ["tree", "node"], "inner")
+        .where(F.when(right, F.col("right_open")).otherwise(F.col("left_open")))
+        .select("tree", (F.col("node") * 2 + right.cast("long")).alias("node"), "x", "y")
+    )
 
 
 def _max_depth(trees: dict[int, Tree]) -> int:
@@ -153,9 +143,31 @@ def _max_depth(trees: dict[int, Tree]) -> int:
 
 
 def with_leaf(df: DataFrame, trees: dict[int, Tree], features: str = "features", tree_id: Column | None = None, out: str = "leaf") -> DataFrame:
-    """Adds the id of the leaf each row reaches in its tree."""
-    tid = tree_id if tree_id is not None else F.lit(0)
-    return with_route(df, trees, features, tid, _max_depth(trees), out)
+    """Adds the id of the leaf each row reaches in its tree.
+
+    Each level is one lookup in the broadcast table of splits.
+    """
+    rows = df.withColumn("_tree", (tree_id if tree_id is not None else F.lit(0)).cast("int")).withColumn(out, F.lit(1).cast("long"))
+    splits = F.broadcast(split_table(df.sparkSession, trees).select(F.col("tree").alias("_tree"), F.col("node").alias(out), "split_feature", "split_threshold"))
+    for _ in range(_max_depth(trees)):
+        moved = F.when(F.col("split_feature").isNotNull(), F.col(out) * 2 + _goes_right(features).cast("long")).otherwise(F.col(out))
+        rows = rows.join(splits, ["_tree", out], "left").select(*df.columns, "_tree", moved.alias(out))
+    return rows.select(*df.columns, out)
+
+
+def leaf_bounds(tree: Tree, node_id: int, n_features: int) -> tuple[list[float | None], list[float | None]]:
+    """The tightest bounds on each feature that the path to a node sets: above the lower, up to the upper one."""
+    lower: list[float | None] = [None] * n_features
+    upper: list[float | None] = [None] * n_features
+    while node_id > 1:
+        parent = tree[node_id // 2]
+        f, t = parent.feature, parent.threshold
+        if node_id % 2:
+            lower[f] = t if lower[f] is None else max(lower[f], t)
+        else:
+            upper[f] = t if upper[f] is None else min(upper[f], t)
+        node_id //= 2
+    return lower, upper
 
 
 def predict_column(tree: Tree, features: Column) -> Column:
@@ -179,7 +191,7 @@ def _best_splits(hist: DataFrame) -> DataFrame:
     """Per (tree, node) with a candidate: the best split and its left-side counts.
 
     Running class sums over the distinct values of each (tree, node, feature)
-    score every midpoint; ``min`` over (impurity, feature, threshold) picks the
+    score every midpoint; ``min`` over (digits of the impurity, feature, threshold) picks the
     best with the tie rules, as a mergeable aggregate.
     """
     part = Window.partitionBy("tree", "node", "f")
@@ -191,25 +203,22 @@ def _best_splits(hist: DataFrame) -> DataFrame:
         .withColumn("t0", F.sum("n0").over(part))
         .withColumn("t1", F.sum("n1").over(part))
     )
-    l0, l1 = F.col("l0").cast("double"), F.col("l1").cast("double")
-    r0 = (F.col("t0") - F.col("l0")).cast("double")
-    r1 = (F.col("t1") - F.col("l1")).cast("double")
-    nl, nr = l0 + l1, r0 + r1
-    purity = (l0 * l0 + l1 * l1) / nl + (r0 * r0 + r1 * r1) / nr
-    cand = h.where(F.col("nxt").isNotNull()).select(
+    # Gini impurity of the children, times half the node's rows: l0 l1 / l + r0 r1 / r.
+    l0, l1, t0, t1 = (F.col(c).cast("decimal(38,0)") for c in ("l0", "l1", "t0", "t1"))
+    r0, r1 = t0 - l0, t1 - l1
+    whole = (h.where(F.col("nxt").isNotNull())
+             .withColumn("rest", l0 * l1 * (r0 + r1) + r0 * r1 * (l0 + l1))
+             .withColumn("by", (l0 + l1) * (r0 + r1)))
+    digits = []
+    for k in range(DIVISIONS + 1):
+        digits.append(f"digits{k}")
+        whole = whole.withColumn(digits[-1], F.expr("rest div by")).withColumn("rest", F.expr(f"(rest % by) * {10**DIGITS}"))
+    cand = whole.select(
         "tree",
         "node",
-        F.struct(
-            F.round(1.0 - purity / (nl + nr), TIE_DECIMALS).alias("impurity"),
-            F.col("f"),
-            ((F.col("v") + F.col("nxt")) / 2.0).alias("threshold"),
-            F.col("l0"),
-            F.col("l1"),
-            F.col("t0"),
-            F.col("t1"),
-        ).alias("s"),
+        F.struct(*digits, "f", ((F.col("v") + F.col("nxt")) / 2.0).alias("threshold"), "l0", "l1").alias("s"),
     )
-    return cand.groupBy("tree", "node").agg(F.min("s").alias("s")).select("tree", "node", "s.*")
+    return cand.groupBy("tree", "node").agg(F.min("s").alias("s")).select("tree", "node", "s.f", "s.threshold", "s.l0", "s.l1")
 
 
 def grow(
@@ -234,15 +243,12 @@ def grow(
     ).collect()
     trees: dict[int, Tree] = {int(r["tree"]): {1: Node(1, int(r["n0"]), int(r["n1"]))} for r in roots}
     frontier = {(t, 1) for t, tr in trees.items() if tr[1].n0 and tr[1].n1}
+    rows = base.where(F.col("tree").isin([t for t, _ in frontier])).select("tree", F.lit(1).cast("long").alias("node"), "x", "y")
     for depth in range(max_depth):
         if not frontier:
             break
-        keys = sorted(t * NODE_SPACE + n for t, n in frontier)
-        at_level = with_route(base, trees, "x", F.col("tree"), depth).where(
-            (F.col("tree").cast("long") * NODE_SPACE + F.col("node")).isin(keys)
-        )
         hist = (
-            at_level.select("tree", "node", "y", F.posexplode("x").alias("f0", "v"))
+            rows.select("tree", "node", "y", F.posexplode("x").alias("f0", "v"))
             .groupBy("tree", "node", (F.col("f0") + 1).alias("f"), "v")
             .agg(
                 F.sum((F.col("y") == 0).cast("long")).alias("n0"),
@@ -253,37 +259,47 @@ def grow(
         for r in _best_splits(hist).collect():
             t, nid = int(r["tree"]), int(r["node"])
             n = trees[t][nid]
-            trees[t][nid] = replace(n, feature=int(r["f"]) - 1, threshold=float(r["threshold"]), child_impurity=float(r["impurity"]))
+            trees[t][nid] = replace(n, feature=int(r["f"]) - 1, threshold=float(r["threshold"]))
             l0, l1 = int(r["l0"]), int(r["l1"])
             left, right = Node(2 * nid, l0, l1), Node(2 * nid + 1, n.n0 - l0, n.n1 - l1)
             for child in (left, right):
                 trees[t][child.node_id] = child
                 if child.n0 and child.n1:
                     nxt.add((t, child.node_id))
+        rows = _next_level(rows, split_table(data.sparkSession, trees, frontier))
+        if (depth + 1) % CARRIED_LEVELS == 0 and depth + 1 < max_depth and nxt:
+            rows = materialize(rows)
         frontier = nxt
     return trees
 
 
-def gain(node: Node, total: int) -> float:
-    """Weighted impurity decrease of the node's split."""
-    return round(node.n / total * (node.gini - node.child_impurity), TIE_DECIMALS)
+def growth_order(full: Tree) -> dict[int, int]:
+    """The rank of each split by its weighted impurity decrease, compared exactly; ties to the lower node id."""
+
+    def spread(n: Node) -> Fraction:
+        return Fraction(n.n0 * n.n1, n.n or 1)
+
+    decrease = {k: spread(n) - spread(full[2 * k]) - spread(full[2 * k + 1]) for k, n in full.items() if n.feature is not None}
+    return {k: rank for rank, k in enumerate(sorted(decrease, key=lambda k: (-decrease[k], k)))}
 
 
-def best_first(full: Tree, max_leaf_nodes: int | None, max_depth: int | None = None) -> Tree:
+def best_first(full: Tree, max_leaf_nodes: int | None, max_depth: int | None = None, order: dict[int, int] | None = None) -> Tree:
     """The tree best-first growth reaches within a leaf cap and a depth limit.
 
     A node's best split depends only on its own rows, so repeatedly taking the
-    frontier leaf with the largest gain (ties to the lower node id) from the
-    full tree gives the same tree as growing best-first from scratch.
+    frontier leaf with the largest impurity decrease (ties to the lower node
+    id) from the full tree gives the same tree as growing best-first from
+    scratch. ``order`` is the tree's :func:`growth_order`, for callers that cut
+    it many times.
     """
-    total = full[1].n
+    order = order or growth_order(full)
     keep: Tree = {}
-    frontier: list[tuple[float, int]] = []
+    frontier: list[tuple[int, int]] = []
 
     def push(nid: int):
         node = full[nid]
         if node.feature is not None and (max_depth is None or node.depth < max_depth):
-            heapq.heappush(frontier, (-gain(node, total), nid))
+            heapq.heappush(frontier, (order[nid], nid))
         keep[nid] = node.as_leaf()
 
     push(1)

@@ -26,8 +26,8 @@ N_FOLDS = 5
 # Depths 4..11 against leaf caps 80, 90, ..., 150: 64 candidates.
 GRID_DEPTHS = list(range(4, 12))
 GRID_LEAF_CAPS = list(range(80, 151, 10))
-# Rows are ranked within this many hash buckets per label before folds are dealt.
-FOLD_BUCKETS = 64
+# Rows are ranked within this many hash ranges per label before folds are dealt.
+FOLD_RANGES = 1 << 16
 
 
 def key_hash(key_cols: list[str], seed: int, salt: str) -> Column:
@@ -45,11 +45,11 @@ def stratified_folds(rows: DataFrame, key_cols: list[str], *, label: str = "labe
     """Adds ``fold`` so that within each label the fold sizes differ by at most one.
 
     Rows are ordered by a key hash within each label; the i-th row gets fold
-    ``i mod n_folds``. The order is computed per hash bucket with bucket
-    offsets, so no window holds a whole class.
+    ``i mod n_folds``. The order is computed per hash range with
+    offsets from the ranges' sizes, so no window holds a whole class.
     """
     h = key_hash(key_cols, seed, "fold")
-    r = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(FOLD_BUCKETS)))
+    r = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(FOLD_RANGES)))
     sizes = r.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     offs = sizes.withColumn(
         "_off",
@@ -144,10 +144,11 @@ def grid_search_cv(
     )
     # Every candidate's leaves with their training scores (model metadata).
     leaf_rows = []
+    orders = {t: tree_ops.growth_order(ft) for t, ft in full.items()}
     for d in depths:
         for cap in leaf_caps:
             for t, ft in full.items():
-                cut = tree_ops.best_first(ft, cap, d)
+                cut = tree_ops.best_first(ft, cap, d, orders[t])
                 leaf_rows += [(d, cap, t, nid, n.score) for nid, n in cut.items() if n.feature is None]
     leaves = spark.createDataFrame(leaf_rows, _LEAF_SCHEMA)
     # A full-tree leaf falls in the one candidate leaf that is its ancestor.

@@ -171,3 +171,28 @@ def test_grid_search_laws(spark):
     best = min(grid, key=lambda r: (r.rank_test_score, r.max_depth, r.max_leaf_nodes))
     assert best.rank_test_score == 1
     assert best.mean_test_score == max(r.mean_test_score for r in grid)
+
+
+def test_splits_that_differ_past_the_twelfth_decimal_do_not_tie(spark):
+    # Two ways to part a million rows of each label; the second feature's is better by 2.4e-13.
+    ways = {1: (487690, 487681), 2: (184155, 184148)}
+    rows = [(0, 1, f, v, *counts) for f, (l0, l1) in ways.items() for v, counts in ((0.0, (l0, l1)), (1.0, (10**6 - l0, 10**6 - l1)))]
+    best = tree_ops._best_splits(spark.createDataFrame(rows, "tree int, node long, f int, v double, n0 long, n1 long")).first()
+    assert (best["f"], best["l0"]) == (2, 184155)
+    same = [(0, 1, f, v, 5, 7 + int(v)) for f in (2, 1) for v in (0.0, 1.0)]
+    assert tree_ops._best_splits(spark.createDataFrame(same, "tree int, node long, f int, v double, n0 long, n1 long")).first()["f"] == 1
+
+
+def test_grid_aucs_equal_those_of_trees_fitted_one_by_one(spark):
+    rnd = random.Random(12)
+    rows = spark.createDataFrame(
+        [(i, [float(rnd.randint(0, 9)), float(rnd.randint(0, 4))], int(rnd.random() < 0.5)) for i in range(240)], "user_id long, features array<double>, label int")
+    folded = tuning.stratified_folds(rows, ["user_id"]).cache()
+    found = tuning.grid_search_cv(spark, folded, depths=[5], leaf_caps=[9]).first()
+    aucs = []
+    for k in range(tuning.N_FOLDS):
+        fitted = tuning.fit(folded.where(F.col("fold") != k), max_depth=5, max_leaf_nodes=9)
+        scores = spark.createDataFrame([(n.node_id, n.score) for n in fitted.values()], "leaf long, score double")
+        scored = tree_ops.with_leaf(folded.where(F.col("fold") == k), {0: fitted}).join(scores, "leaf").withColumn("g", F.lit(1))
+        aucs.append(metrics.roc_auc(scored, ["g"], "score", "label").first()["auc"])
+    assert found["mean_test_score"] == pytest.approx(sum(aucs) / len(aucs))
