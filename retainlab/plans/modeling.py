@@ -262,3 +262,33 @@ def top_candidates_holdout_job(spark, data_dir, *, install_date=DEFAULT_TRAIN_DA
         rows,
         "max_depth int, max_leaf_nodes int, rank_test_score int, mean_test_score double, all_train_score double, all_test_score double, all_score_diff double",
     )
+
+
+def leaf_return_rates(spark: SparkSession, tree: tree_ops.Tree, later: DataFrame) -> DataFrame:
+    """The player groups a tree tells apart: one row per leaf, with the feature
+    bounds that define it, and how many of its training players and of the
+    ``later`` ones returned."""
+    leaves = [
+        (n.node_id, n.prediction, *tree_ops.leaf_bounds(tree, n.node_id, len(FEATURES)), n.n, n.n1)
+        for n in sorted(tree.values(), key=lambda n: n.node_id) if n.feature is None
+    ]
+    groups = spark.createDataFrame(leaves, "node_id int, prediction int, lower array<double>, upper array<double>, train_players long, train_returned long")
+    if tree:
+        reached = tree_ops.with_leaf(later, {0: tree}).groupBy(F.col("leaf").cast("int").alias("node_id"))
+        groups = groups.join(reached.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("back")), "node_id", "left")
+    else:
+        groups = groups.withColumns({"n": F.lit(0), "back": F.lit(0)})
+    rate = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+    counted = groups.withColumn("later_players", F.coalesce("n", F.lit(0)).cast("long")).withColumn("later_returned", F.coalesce("back", F.lit(0)).cast("long"))
+    return counted.select(
+        "node_id", "prediction", "lower", "upper", "train_players", "train_returned", rate("train_returned", "train_players").alias("train_rate"),
+        "later_players", "later_returned", rate("later_returned", "later_players").alias("later_rate"))
+
+
+def leaf_return_rates_job(spark, data_dir, *, install_date=DEFAULT_TRAIN_DATE, app=DEFAULT_APP, language=DEFAULT_LANGUAGE, max_depth: int = 4):
+    """Fit a tree on the cohorts before a date and check whether its player
+    groups still return at their trained rate from that date on."""
+    rows = materialize(model_rows(app_reports(spark, data_dir, app=app, language=language)))
+    start, end = training_window(install_date)
+    train = rows.where(F.col("install_date").between(F.lit(start), F.lit(end)))
+    return leaf_return_rates(spark, tuning.fit(train, max_depth=max_depth), rows.where(F.col("install_date") > F.lit(end)))

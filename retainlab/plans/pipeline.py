@@ -305,7 +305,7 @@ def daily_run_job(spark, data_dir, *, install_date=DEFAULT_DATE, run_date="2026-
     return spark.createDataFrame([daily_run(ctx, install_date, run_date)], RUN_SCHEMA)
 
 
-def backfill_job(spark, data_dir, *, start="2026-03-08", end="2026-03-14", run_date="2026-03-28", app=DEFAULT_APP, language=DEFAULT_LANGUAGE):
+def backfill_job(spark, data_dir, *, start="2026-03-08", end="2026-03-22", run_date="2026-03-28", app=DEFAULT_APP, language=DEFAULT_LANGUAGE):
     """Daily runs over an inclusive range, retraining as the gate demands."""
     root = new_run_root(spark, "backfill")
     ctx = _context(spark, data_dir, root, app, language)

@@ -58,34 +58,38 @@ class ModelRegistry:
                 return self.spark.createDataFrame([], REGISTRY_SCHEMA)
             raise
 
-    def register(self, tree: tree_ops.Tree, *, app: str, language: str, train_start=None, train_end=None,
-                 training_rows=None, max_depth=None, max_leaf_nodes=None, mean_test_auc=None,
-                 train_accuracy=None, test_accuracy=None, name: str | None = None) -> Row:
-        """Store the tree's node table, then append its registry row; returns that row."""
-        mid = uuid.uuid4().hex
-        nodes = tree_ops.nodes_frame(self.spark, tree).withColumn("model_id", F.lit(mid))
-        nodes.coalesce(1).write.mode("append").partitionBy("model_id").parquet(self.nodes_path)
-        same = self.entries().where(
-            (F.col("app_name") == app) & (F.col("puzzle_language") == language) & F.col("train_end").eqNullSafe(F.lit(as_date(train_end) if train_end else None))
-        )
-        version = (same.agg(F.max("version")).first()[0] or 0) + 1
-        row = (
-            app,
-            language,
-            name or (model_name(train_end) if train_end else "bootstrap"),
-            as_date(train_start) if train_start else None,
-            as_date(train_end) if train_end else None,
-            training_rows,
-            max_depth,
-            max_leaf_nodes,
-            mean_test_auc,
-            train_accuracy,
-            test_accuracy,
-            version,
-            mid,
-        )
-        self.spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.registry_path)
-        return Row(**dict(zip(REGISTRY_SCHEMA.fieldNames(), row)))
+    def register(self, tree: tree_ops.Tree, *, app: str, language: str, **entry) -> Row:
+        """Store one tree and its registry row; see :meth:`register_all`."""
+        return self.register_all([(tree, {"app_name": app, "puzzle_language": language, **entry})])[0]
+
+    def register_all(self, models: list[tuple[tree_ops.Tree, dict]]) -> list[Row]:
+        """Store the trees' node tables, then append their registry rows; returns those rows.
+
+        Each tree comes with its registry columns; those left out are NULL. A
+        model without a ``name`` is named after its last training date. All
+        trees are written together, so their number hardly matters.
+        """
+        if not models:
+            return []
+        nodes = [(uuid.uuid4().hex, tree, entry) for tree, entry in models]
+        columns = ["model_id", *tree_ops.NODE_SCHEMA.fieldNames()]
+        table = self.spark.createDataFrame(
+            [(mid, *row) for mid, tree, _ in nodes for row in tree_ops.node_rows(tree)],
+            T.StructType([T.StructField("model_id", T.StringType()), *tree_ops.NODE_SCHEMA.fields]),
+        ).select(*columns)
+        table.coalesce(1).write.mode("append").partitionBy("model_id").parquet(self.nodes_path)
+        key = ("app_name", "puzzle_language", "train_end")
+        versions = {tuple(r[k] for k in key): r["v"] for r in self.entries().groupBy(*key).agg(F.max("version").alias("v")).collect()}
+        rows = []
+        for mid, _, entry in nodes:
+            entry = {**entry, **{k: as_date(entry[k]) if entry.get(k) else None for k in ("train_start", "train_end")}}
+            same = tuple(entry[k] for k in key)
+            versions[same] = versions.get(same, 0) + 1
+            name = entry.pop("name", None) or (model_name(entry["train_end"]) if entry["train_end"] else "bootstrap")
+            entry |= {"model_name": name, "version": versions[same], "model_id": mid}
+            rows.append(Row(**{c: entry.get(c) for c in REGISTRY_SCHEMA.fieldNames()}))
+        self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.registry_path)
+        return rows
 
     def latest_entry(self, app: str, language: str, as_of=None):
         """The registry row in use for an app and language (None when there is none)."""

@@ -3,7 +3,7 @@ with an independent engine over the same tables."""
 
 from __future__ import annotations
 
-from retainlab.plans.build_sql import K5, MATCH, MEMBERS_CTE, WORD_TREK_EN, members_sql, report_sql
+from retainlab.plans.build_sql import K5, MATCH, MEMBERS_CTE, OBSERVATION_EXTRACTS, RETURN_EXTRACTS, WORD_TREK_EN, members_sql, report_sql
 
 LOGS = ["play_levels", "challenge_play_levels", "coin_gains", "coin_costs", "item_use", "reward_videos", "sys_new_taps"]
 
@@ -123,3 +123,35 @@ ARRIVAL_DELAY_PROFILE_SQL = "\nUNION ALL\n".join(
 FROM {t} GROUP BY ALL"""
     for t in LOGS
 )
+
+
+def _one_window(n: int) -> str:
+    """Players, returns and active days for a window of ``n`` days, in steps."""
+    match = MATCH + f"\n   AND date_diff('day', m.install_date, CAST(e.ts AS DATE)) BETWEEN"
+    member = "m.user_id, m.app_name, m.platform, m.puzzle_language, m.install_date"
+    return f"""
+SELECT o.app_name, o.puzzle_language, {n} AS window_days, o.load_days, r.user_id IS NOT NULL AS retained
+FROM (SELECT {member}, count(DISTINCT CAST(e.ts AS DATE)) AS load_days
+      FROM observed e JOIN members m ON {match} 0 AND {n - 1} GROUP BY ALL) o
+LEFT JOIN (SELECT DISTINCT {member} FROM later e JOIN members m ON {match} {n} AND {2 * n - 1}) r
+  USING ({K5})"""
+
+
+WINDOW_LENGTH_COMPARISON_SQL = f"""
+WITH {MEMBERS_CTE.format(member_filter="")},
+observed AS ({OBSERVATION_EXTRACTS}),
+later AS ({RETURN_EXTRACTS}),
+rows_ AS ({" UNION ALL ".join(map(_one_window, range(1, 15)))}),
+per_score AS (
+  SELECT app_name, puzzle_language, window_days, load_days, count_if(retained) AS pos, count_if(NOT retained) AS neg
+  FROM rows_ GROUP BY ALL
+),
+pairs AS (
+  SELECT a.app_name, a.puzzle_language, a.window_days,
+         sum(a.pos * b.neg * CASE WHEN a.load_days > b.load_days THEN 1.0 WHEN a.load_days = b.load_days THEN 0.5 ELSE 0 END)::DOUBLE AS won
+  FROM per_score a JOIN per_score b USING (app_name, puzzle_language, window_days) GROUP BY ALL
+)
+SELECT app_name, puzzle_language, window_days::INTEGER AS window_days, (sum(pos) + sum(neg))::BIGINT AS players, sum(pos)::BIGINT AS retained,
+       sum(pos)::DOUBLE / (sum(pos) + sum(neg))::DOUBLE AS retention_rate,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN any_value(won) / (sum(pos) * sum(neg))::DOUBLE END AS auc
+FROM per_score JOIN pairs USING (app_name, puzzle_language, window_days) GROUP BY ALL"""

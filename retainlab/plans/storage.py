@@ -29,6 +29,8 @@ from retainlab.functions.columns import as_date
 from retainlab.schemas import MEMBER_KEY, REPORT, REPORT_COLUMNS, REPORT_PARTITIONS
 from retainlab.session import materialize
 
+# Rows of a stored slice lie in this order.
+SLICE_ORDER = ["platform", "user_id"]
 _DATA_COLUMNS = [c for c in REPORT_COLUMNS if c not in REPORT_PARTITIONS]
 
 SLICE_LOG_SCHEMA = T.StructType(
@@ -95,6 +97,19 @@ class ReportStore:
         if rows:
             self.spark.createDataFrame(rows, SLICE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Replace the slices that ``rows`` hold, each in :data:`SLICE_ORDER`."""
+        (
+            # Clustered by slice; adaptive execution splits an oversized slice
+            # over several writers and merges small ones.
+            rows.hint("rebalance", *REPORT_PARTITIONS)
+            .sortWithinPartitions(*REPORT_PARTITIONS, *SLICE_ORDER)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*REPORT_PARTITIONS)
+            .parquet(self.path)
+        )
+
     def replace_slice(self, rows: DataFrame, install_date, app: str, language: str, *, built_on=None, job: str = "build") -> int:
         """Replace the stored slice (date, app, language) with ``rows``; returns the row count.
 
@@ -111,7 +126,7 @@ class ReportStore:
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.table} PARTITION (install_date = DATE '{d.isoformat()}', "
             f"app_name = {_sql_text(app)}, puzzle_language = {_sql_text(language)}) "
-            f"SELECT {', '.join(_DATA_COLUMNS)} FROM {view} WHERE _guard IS NULL"
+            f"SELECT {', '.join(_DATA_COLUMNS)} FROM {view} WHERE _guard IS NULL SORT BY {', '.join(SLICE_ORDER)}"
         )
         n = self.read().where(in_slice).count()
         self._log([(d, app, language, as_date(built_on) if built_on else None, n, job)])
@@ -129,16 +144,7 @@ class ReportStore:
 
         # Written and counted, so built once: reading the logs costs far more than the report rows.
         rows = materialize(rows.select(*REPORT_COLUMNS))
-        (
-            # Clustered by slice; adaptive execution splits an oversized slice
-            # over several writers and merges small ones.
-            rows.hint("rebalance", *REPORT_PARTITIONS)
-            .sortWithinPartitions(*REPORT_PARTITIONS, "user_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*REPORT_PARTITIONS)
-            .parquet(self.path)
-        )
+        self._overwrite(rows)
         self._sync()
         counts = {
             (r["install_date"], r["app_name"], r["puzzle_language"]): r["n"]
@@ -177,12 +183,7 @@ class ReportStore:
         merged = touched.join(preds, MEMBER_KEY, "left").withColumn(
             "retention_predict", F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("retention_predict"))
         ).select(*REPORT_COLUMNS)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*REPORT_PARTITIONS)
-            .parquet(self.path)
-        )
+        self._overwrite(merged)
         self._sync()
 
     def training_window(self, app: str, language: str, start: dt.date, end: dt.date) -> DataFrame:

@@ -9,6 +9,7 @@ from helpers import assert_same_rows
 from retainlab.operators.cohort import clean_installs, cohort_members, install_validation
 from retainlab.plans import build, build_sql
 from retainlab.plans.build import build_reports
+from retainlab.schemas import LOG_NAMES
 
 
 def test_flagship_matches_relational_statement(spark, sf001):
@@ -183,3 +184,11 @@ def test_hot_player_spread_over_many_partitions(spark):
     assert row.coin_after == last[6]
     assert row.retention_ts == min(r[4] for r in week2)
     assert (got[2].level_max, got[2].load_days, got[2].coin_after, got[2].retention_ts) == (5, 1, 300, ts(8, 10))
+
+
+def test_each_log_is_scanned_once_and_repeats_go_before_the_join(spark, sf0001):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    built = plan(build.cohort_build_all_rows(spark, sf0001))
+    assert built.count("Relation [") == 1 + len(LOG_NAMES)
+    events = plan(build.union_events_job(spark, sf0001))
+    assert events.index("Join Inner") < events.index("Aggregate [user_id")

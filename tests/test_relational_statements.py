@@ -46,6 +46,7 @@ PAIRS = [
     (reports.late_events_by_cohort_job, reports_sql.LATE_EVENTS_BY_COHORT_SQL),
     (reports.retention_by_nation_job, reports_sql.RETENTION_BY_NATION_SQL),
     (reports.arrival_delay_profile_job, reports_sql.ARRIVAL_DELAY_PROFILE_SQL),
+    (reports.window_length_comparison_job, reports_sql.WINDOW_LENGTH_COMPARISON_SQL),
     (modeling.prepare_features_job, modeling_sql.PREPARE_FEATURES_SQL),
     (modeling.assemble_features_job, modeling_sql.ASSEMBLE_FEATURES_SQL),
     (modeling.tree_predict_job, modeling_sql.TREE_PREDICT_SQL),
