@@ -80,14 +80,16 @@ def duplicate_lines(texts: Texts, word_starts: np.ndarray) -> np.ndarray:
 
 
 def ngram_buckets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the character n-grams, and where each text's begin (an n-gram at a text's end may reach into the next)."""
+    """Buckets of each text's character n-grams, and where each text's begin; none reaches into another text."""
     data = texts.data.astype(np.uint32)
     size = max(0, len(data) - LETTERS + 1)
     codes = np.zeros(size, np.uint32)
     for k in range(LETTERS):
         codes = codes * np.uint32(0x01000193) + data[k : k + size] + np.uint32(1)
     codes = (codes ^ (codes >> np.uint32(15))) * np.uint32(0x85EBCA6B)
-    return codes >> np.uint32(20), np.minimum(texts.bounds, size)
+    count = np.maximum(np.diff(texts.bounds) - LETTERS + 1, 0)
+    first = np.concatenate([[0], np.cumsum(count)])
+    return (codes >> np.uint32(20))[np.arange(first[-1]) + np.repeat(texts.bounds[:-1] - first[:-1], count)], first
 
 
 def frequencies(buckets: np.ndarray, first: np.ndarray, size: int = BUCKETS) -> np.ndarray:

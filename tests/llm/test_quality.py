@@ -3,7 +3,9 @@
 import random
 import re
 
-from retainlab.llm.quality import fit_quality, judge_quality
+import numpy as np
+
+from retainlab.llm.quality import BUCKETS, fit_quality, judge_quality
 
 SCHEMA = "doc_id long, text string"
 
@@ -45,3 +47,15 @@ def test_odd_rows(spark):
     judged = judge_quality(docs, fit_quality(docs, labels)).collect()
     assert sorted((str(r["doc_id"]), r["n_words"], r["kept"]) for r in judged) == [("1", 0, False), ("2", 0, False), ("3", 1, False), ("3", 1, False), ("None", 30, False)]
     assert judge_quality(docs.limit(0), fit_quality(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_a_score_does_not_depend_on_the_neighbouring_texts(spark):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices(["calm", "river", "buy", "now", "!!!", "x"], k=k % 9)) for k in range(60)] + [None, "a", "ab"]
+    rows = list(enumerate(texts))
+    model = np.random.default_rng(1).standard_normal(2 * BUCKETS), 0.1
+    scores = []
+    for order in (rows, rows[::-1], rng.sample(rows, len(rows))):
+        judged = judge_quality(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), model)
+        scores.append([r["quality"] for r in judged.orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[1], atol=1e-12) and np.allclose(scores[0], scores[2], atol=1e-12)
