@@ -10,6 +10,8 @@ from retainlab.plans import (
     ingest,
     ingest_sql,
     jobs,
+    journeys,
+    journeys_sql,
     modeling,
     modeling_sql,
     params,
@@ -47,6 +49,9 @@ PAIRS = [
     (reports.retention_by_nation_job, reports_sql.RETENTION_BY_NATION_SQL),
     (reports.arrival_delay_profile_job, reports_sql.ARRIVAL_DELAY_PROFILE_SQL),
     (reports.window_length_comparison_job, reports_sql.WINDOW_LENGTH_COMPARISON_SQL),
+    (journeys.player_sessions_job, journeys_sql.PLAYER_SESSIONS_SQL),
+    (journeys.level_dropoff_job, journeys_sql.LEVEL_DROPOFF_SQL),
+    (journeys.moves_between_apps_job, journeys_sql.MOVES_BETWEEN_APPS_SQL),
     (modeling.prepare_features_job, modeling_sql.PREPARE_FEATURES_SQL),
     (modeling.assemble_features_job, modeling_sql.ASSEMBLE_FEATURES_SQL),
     (modeling.tree_predict_job, modeling_sql.TREE_PREDICT_SQL),
