@@ -217,3 +217,23 @@ def window_activity(bits: DataFrame, windows: list[int]) -> DataFrame:
         F.bit_count(F.col("observed").bitwiseAND(mask)).cast("bigint").alias("load_days"),
         (F.expr("shiftright(returned, window_days)").bitwiseAND(mask) != 0).cast("int").alias("retained"),
     ).where(F.col("load_days") > 0)
+
+
+def early_reports(activity: DataFrame, members: DataFrame, *, days: int = 7) -> DataFrame:
+    """Report rows as they stand after each of the first ``days`` days, with ``days_seen``.
+
+    Features come from the activity of the days seen, a later purchase is not
+    known yet, and the return time is that of week two. A member without
+    activity in the days seen has no row for them.
+    """
+    seen = F.col("days_seen")
+    rows = (
+        _member_activity(activity, members, days)
+        .withColumn("days_seen", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .where((F.col("d") < seen) | (F.col("d") >= days))
+        .groupBy(*MEMBER_KEY, "first_nation", "first_iap_date", "days_seen")
+        .agg(*_report_aggs(F.col("obs_any") & (F.col("d") < seen), F.col("d") >= days))
+        .where(F.col("load_days") > 0)
+    )
+    known = F.when(F.col("first_iap_date") < F.date_add("install_date", seen), F.col("first_iap_date"))
+    return rows.withColumn("first_iap_date", known).withColumn("retention_predict", F.lit(None).cast("int")).select(*REPORT_COLUMNS, "days_seen")
