@@ -4,9 +4,11 @@ A passage is compared with windows of its own length.  The CGK embedding reads
 a window with a pointer that advances or stays by a random bit of the word it
 is at; windows a small edit distance apart soon walk in step, so most steps
 read the same word in both.  A few sampled steps, hashed, are a bit-sampling
-key: close windows share it with a fair chance, and enough repetitions reach
-the wanted recall.  Windows that share a key with a passage are verified by
-their exact edit distance in words.
+key: close windows share it with a fair chance, and it is drawn as often as the
+wanted recall takes.  Walks that many edits have put out of step rarely meet
+again, so a long passage is embedded in pieces, each compared with windows of
+the piece's length.  Where a window shares a key with a passage, the place is
+verified by its exact edit distance in words.
 
 Windows that hold too few word triples of any passage to be within the allowed
 distance (each edit spoils three triples at most) are never embedded.
@@ -17,6 +19,7 @@ of fixed size, so what a task holds does not grow with their number.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +32,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from .blocks import Texts, code_points, find_words, hash_words, mix, text_blocks, window_hashes, without_marks
 
 EDITS = 0.2
-SAMPLED = 4
-REPEATS = 16
+RECALL = 0.95
+SAMPLED = 3
+PIECE = 24
 TRIPLE_CELLS = 20
 ITEMS_PER_BLOCK = 5_000
 
@@ -44,21 +48,55 @@ class Passages(NamedTuple):
     keys: dict
 
 
-def embed(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+def embed(words: np.ndarray, starts: np.ndarray, stops: np.ndarray, size: int, repeats: int) -> np.ndarray:
     """Keys of sampled CGK steps, one row a repetition, for the windows of at most ``size`` words from ``starts`` to ``stops``."""
     rng = np.random.default_rng(size)
-    steps = rng.integers(0, 1 << 63, (2 * size, REPEATS, 1), dtype=np.uint64)
-    sampled = rng.random((REPEATS, 2 * size)).argsort(1)[:, :SAMPLED]
-    at = np.repeat(starts[None], REPEATS, 0)
+    steps = rng.integers(0, 1 << 63, (size, repeats, 1), dtype=np.uint64)
+    sampled = rng.random((repeats, size)).argsort(1)[:, :SAMPLED]
+    at = np.repeat(starts[None], repeats, 0)
     stop, padded = np.minimum(starts + size, stops), np.append(words, np.uint64(0))
-    key = np.repeat(np.arange(REPEATS, dtype=np.uint64)[:, None], len(starts), 1)
+    key = np.repeat(np.arange(repeats, dtype=np.uint64)[:, None], len(starts), 1)
     for k in range(int(sampled.max()) + 1):
         here = padded[np.where(at < stop, at, len(words))]
         rows = np.flatnonzero((sampled == k).any(1))
         if len(rows):
             key[rows] = mix(key[rows] + here[rows])
         at += (mix(here ^ steps[k]) & np.uint64(1)).astype(np.int64)
-    return mix(key + np.arange(REPEATS, dtype=np.uint64)[:, None])
+    return mix(key + np.arange(repeats, dtype=np.uint64)[:, None])
+
+
+@lru_cache
+def repetitions(size: int, share: float, recall: float = RECALL, trials: int = 400) -> int:
+    """How many keys windows of ``size`` words need, so that ``recall`` of those with as many edits as allowed share one.
+
+    Counted on random windows whose words are replaced, added or left out.
+    """
+    edits, rng = allowed_edits(size, share), np.random.default_rng(size)
+    if not edits:
+        return 1
+    plain = rng.integers(1, 1 << 63, (trials, 2 * size), dtype=np.uint64)
+    order = np.arange(2 * size) + 0.0
+    edited = []
+    for kind in ("replaced", "added", "left out"):
+        for row in plain:
+            spots = rng.choice(size, edits, replace=False)
+            new = rng.integers(1, 1 << 63, edits, dtype=np.uint64)
+            if kind == "added":
+                row = np.concatenate([row, new])[np.argsort(np.concatenate([order, spots - 0.5]))]
+            elif kind == "left out":
+                row = np.delete(row, spots)
+            else:
+                row = row.copy()
+                row[spots] = new
+            edited.append(row[:size])
+    before, after = np.tile(plain[:, :size], (3, 1)).ravel(), np.concatenate(edited)
+    starts, repeats = np.arange(3 * trials) * size, 32
+    while True:
+        shared = embed(before, starts, starts + size, size, repeats) == embed(after, starts, starts + size, size, repeats)
+        reached = np.logical_or.accumulate(shared).reshape(repeats, 3, trials).mean(2).min(1) >= recall
+        if reached.any():
+            return int(reached.argmax()) + 1
+        repeats *= 2
 
 
 def allowed_edits(size: int, share: float = EDITS) -> int:
@@ -75,7 +113,7 @@ def triple_cells(words: np.ndarray, length: int = 3) -> np.ndarray:
 
 
 def likely_starts(hits: np.ndarray, stops: np.ndarray, size: int, share: float) -> np.ndarray:
-    """Where a stretch may begin that holds enough of ``hits`` (places of triples) to match a passage of ``size`` words."""
+    """Where a passage of ``size`` words, or a piece of it, may begin: in a stretch that holds enough of ``hits``, the places of triples."""
     need, reach = fewest_triples(size, share), size + allowed_edits(size, share)
     if len(hits) < need:
         return hits[:0]
@@ -83,12 +121,13 @@ def likely_starts(hits: np.ndarray, stops: np.ndarray, size: int, share: float)
     dense = (tail - head < reach) & (stops[head] == stops[tail])
     begins = np.zeros(len(stops) + 1, np.int64)
     np.add.at(begins, np.maximum(tail[dense] - reach + 1, 0), 1)
-    np.add.at(begins, head[dense] + 1, -1)
+    inside = reach - PIECE if size > PIECE else 0
+    np.add.at(begins, np.minimum(head[dense] + 1 + inside, len(stops)), -1)
     starts = np.flatnonzero(begins.cumsum()[:-1] > 0) if dense.any() else hits[:0]
     return starts
 
 
-def index_passages(rows: list) -> Passages:
+def index_passages(rows: list, share: float = EDITS) -> Passages:
     """Index (id, text) rows; passages without words are left out, and a repeated id keeps each of its texts."""
     data = [(text or "").encode() for _, text in rows]
     texts = without_marks(Texts(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])))
@@ -102,10 +141,13 @@ def index_passages(rows: list) -> Passages:
         by_size.setdefault(len(words), []).append(k)
     keys = {}
     for size, members in by_size.items():
-        joined, starts = np.concatenate([split[k][1] for k in members]), np.arange(len(members)) * size
-        key = embed(joined, starts, starts + size, size).ravel()
+        window = min(size, PIECE)
+        pieces = np.unique([*range(0, size - window + 1, window), size - window])
+        starts = (np.arange(len(members))[:, None] * size + pieces).ravel()
+        repeats = repetitions(window, share)
+        key = embed(np.concatenate([split[k][1] for k in members]), starts, starts + window, window, repeats).ravel()
         order = np.argsort(key)
-        keys[size] = key[order], np.tile(members, REPEATS)[order]
+        keys[size] = key[order], np.tile(np.repeat(members, len(pieces)), repeats)[order], np.tile(pieces, len(members) * repeats)[order], repeats
     return Passages([i for i, _ in split], [w for _, w in split], cells, keys)
 
 
@@ -144,17 +186,19 @@ def search(texts: Texts, passages: Passages, share: float = EDITS) -> list[tuple
     for size in sizes:
         starts = likely_starts(places_hit[(triples >> np.uint64(size % 64)) & np.uint64(1) == 1], stops, size, share)
         if len(starts):
-            keys, members = passages.keys[size]
-            window = embed(hashes, starts, stops[starts], size).ravel()
+            (keys, members, pieces, repeats), length = passages.keys[size], min(size, PIECE)
+            window = embed(hashes, starts, stops[starts], length, repeats).ravel()
             low, high = np.searchsorted(keys, window), np.searchsorted(keys, window, "right")
-            for k in np.flatnonzero(high > low).tolist():
-                start = int(starts[k % len(starts)])
-                text = int(np.searchsorted(first, start, "right")) - 1
-                for member in members[low[k] : high[k]].tolist():
-                    pairs.setdefault((text, member), set()).add(start)
+            hit = np.flatnonzero(high > low)
+            times = (high - low)[hit]
+            entry = np.repeat(low[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            start = np.repeat(starts[hit % len(starts)], times)
+            text = np.searchsorted(first, start, "right") - 1
+            for t, member, begin in np.unique(np.stack([text, members[entry], start - pieces[entry]]), axis=1).T.tolist():
+                pairs.setdefault((t, member), []).append(begin)
     places = code_points(texts.data)
     for (text, member), starts in sorted(pairs.items()):
-        words, starts, best = passages.words[member], np.array(sorted(starts)), None
+        words, starts, best = passages.words[member], np.array(starts), None
         edits = allowed_edits(len(words), share)
         for group in np.split(starts, np.flatnonzero(np.diff(starts) > len(words)) + 1):
             low, high = max(int(first[text]), int(group[0]) - edits), min(int(first[text + 1]), int(group[-1]) + len(words) + 2 * edits)
@@ -186,7 +230,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     found = []
     for k in range(blocks):
         rows = sorted(((r["id"], r["text"]) for r in items.where(F.col("block") == k).select("id", "text").collect()), key=str)
-        passages = docs.sparkSession.sparkContext.broadcast(index_passages(rows))
+        passages = docs.sparkSession.sparkContext.broadcast(index_passages(rows, share))
 
         def run(batches, passages=passages):
             out, known = to_arrow_schema(schema), passages.value

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from retainlab.llm.contamination import find_contamination
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
@@ -55,3 +57,40 @@ def test_odd_rows(spark):
     assert found == [(3, 1, 0, 3, 3 + end), (3, 1, 0, 3, 3 + end), (None, 1, 0, 0, end)]
     assert find_contamination(docs.limit(0), items).count() == 0
     assert find_contamination(docs, items.limit(0)).count() == 0
+
+
+def least_distance(passage, text):
+    """Least edit distance in words of the passage to any stretch of the text."""
+    row = [0] * (len(text) + 1)
+    for k, word in enumerate(passage, 1):
+        last, row = row, [k]
+        for j, other in enumerate(text, 1):
+            row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (word != other)))
+    return row[-1] if not text else min(row)
+
+
+@pytest.mark.parametrize("length", [10, 20, 40, 80])
+def test_a_fifth_of_the_words_edited(spark, length):
+    """Nine tenths at least are found of the places that the exact distance allows, however they were edited."""
+    rng = random.Random(length)
+    docs, items = [], []
+    for key in range(150):
+        item = words(rng, length)
+        copy = list(item)
+        for at in sorted(rng.sample(range(length), length // 5), reverse=True):
+            copy[at : at + (key % 3 != 1)] = words(rng, key % 3 != 2)
+        items.append((key, " ".join(item)))
+        docs.append((key, " ".join(words(rng, 60) + copy + words(rng, 40))))
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in find_contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()}
+    exact = {(k, k): least_distance(dict(items)[k].split(), dict(docs)[k].split()) for k in range(150)}
+    assert max(exact.values()) <= length // 5 and found.items() <= exact.items()
+    for kind in range(3):
+        assert sum(k % 3 == kind for k, _ in found) >= 45
+
+
+def test_a_passage_in_a_very_long_text(spark):
+    rng = random.Random(4)
+    item = words(rng, 30)
+    text = " ".join(words(rng, 150_000) + item + words(rng, 150_000))
+    found = find_contamination(spark.createDataFrame([(1, text)], DOCS), spark.createDataFrame([(7, " ".join(item))], ITEMS)).collect()
+    assert [(r["item_id"], r["edits"], text[r["start"] : r["end"]]) for r in found] == [(7, 0, " ".join(item))]
