@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-ROUNDS = 8
+TOLERANCE = 0.001
+ROUNDS_STORED = 4
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]*)"""
 
@@ -59,21 +60,29 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.join(totals, "source").select("source", "target", (F.col("count") / F.col("total")).alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of several kinds at once.
 
     ``edges`` has kind, source, target and weight, ``seeds`` kind, host and
-    mass.  Returns kind, host and mass.
+    mass.  Returns kind, host and mass.  Mass moves on until what all further
+    rounds could add is within ``tolerance`` of each kind's seeds.
     """
-    start = seeds.select("kind", "host", (F.col("mass") * (1 - damping)).alias("mass"))
-    state = seeds.select("kind", "host", "mass")
-    for k in range(1, rounds + 1):
-        moved = state.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (F.col("mass") * F.col("weight") * damping).alias("mass"))
-        state = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-        if k % 4 == 0:
-            state = state.checkpoint()
-    return state
+    # An edge without weight leads from each host to itself and keeps what it holds.
+    hosts = edges.select("kind", "source").union(edges.select("kind", "target")).union(seeds.select("kind", "host")).distinct()
+    steps = edges.select("kind", "source", "target", "weight").union(hosts.select("kind", "source", "source", F.lit(None).cast("double"))).checkpoint()
+    totals = {r["kind"]: r["total"] for r in seeds.groupBy("kind").agg(F.sum("mass").alias("total")).collect()}
+    start = F.col("mass") * (1 - damping)
+    state = seeds.select("kind", "host", start.alias("moving"), start.alias("mass"))
+    moved = F.col("moving") * F.col("weight") * damping
+    while True:
+        for _ in range(ROUNDS_STORED):
+            state = state.withColumnRenamed("host", "source").join(steps, ["kind", "source"]).select(
+                "kind", F.col("target").alias("host"), F.coalesce(moved, F.lit(0.0)).alias("moving"), F.coalesce(moved, "mass").alias("mass")
+            ).groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("mass").alias("mass"))
+        state = state.checkpoint()
+        left = state.groupBy("kind").agg((F.sum("moving") * damping / (1 - damping)).alias("left")).collect()
+        if all(r["left"] <= tolerance * totals[r["kind"]] for r in left):
+            return state.where("mass > 0").select("kind", "host", "mass")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], least_trust: float = 0.5) -> DataFrame:

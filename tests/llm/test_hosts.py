@@ -1,6 +1,8 @@
 """URL rules and the spread of trust over made-up pages."""
 
-from retainlab.llm.hosts import judge_urls
+import random
+
+from retainlab.llm.hosts import DAMPING, judge_urls, spread
 
 SCHEMA = "page_id long, url string, html string"
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "bad.com/")]
@@ -37,3 +39,31 @@ def test_odd_rows(spark):
         [("1", "", "", None, "allow"), ("2", "", "", None, "allow"), ("3", "", "", None, "allow"), ("None", "x.org", "/", "org/", "allow")]
         + 2 * [("4", "x.org", "", None, "allow")], key=lambda r: (r[0], r[1]))
     assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_spread_equals_plain_pagerank(spark):
+    rng, hosts = random.Random(8), range(30)
+    edges, seeds = [], [("allow", "h0", 2.0), ("allow", "h3", 1.0), ("block", "h5", 4.0)]
+    for kind in ("allow", "block"):
+        for host in hosts:
+            to = rng.sample([h for h in hosts if h != host], rng.randint(0, 3))
+            edges += [(kind, f"h{host}", f"h{t}", 1 / len(to)) for t in to]
+    found = spread(spark.createDataFrame(edges, "kind string, source string, target string, weight double"),
+                   spark.createDataFrame(seeds, "kind string, host string, mass double"))
+    held = {(k, h): m for k, h, m in seeds}
+    for _ in range(300):
+        new = {(k, h): m * (1 - DAMPING) for k, h, m in seeds}
+        for kind, source, target, weight in edges:
+            new[kind, target] = new.get((kind, target), 0) + DAMPING * weight * held.get((kind, source), 0)
+        held = new
+    got = {(r["kind"], r["host"]): r["mass"] for r in found.collect()}
+    assert got.keys() == {k for k, m in held.items() if m > 0}
+    for kind, total in (("allow", 3), ("block", 4)):
+        assert sum(abs(got[k] - held[k]) for k in got if k[0] == kind) <= 0.001 * total
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    chain = ["good.org", *(f"site{k}.net" for k in range(20))]
+    rows = [(k, f"http://{host}/", f'<a href="http://{to}/">x</a>') for k, (host, to) in enumerate(zip(chain, [*chain[1:], chain[-1]]))]
+    got = verdicts(spark, rows)
+    assert all(got[k]["trust"] == 1 and got[k]["verdict"] == "allow" for k in got) and len(got) == 21
