@@ -8,9 +8,10 @@ clock. The cohort's age ``R - D`` decides the stage:
 * ``score`` (age > 2N): labels are complete, so the model is scored and
   gated, and retrained when it fails the gate.
 
-Predictions are attached before the slice is written, so a date is stored in
-one write. Retraining is sequential by nature (a later date uses the model
-an earlier date registered); feature builds for a whole range are one pass.
+Models are trained on stored report rows. The slice log tells which cohorts are
+stored with complete labels; only the others are built from the event logs, all
+in one pass. Retraining is sequential by nature: a later date uses the model
+that an earlier date registered.
 """
 
 from __future__ import annotations
@@ -175,8 +176,7 @@ def save_model(spark, reports: DataFrame, registry: ModelRegistry, *, app: str,
 
 @dataclass
 class RunContext:
-    """What a sequence of daily runs shares: inputs, the store, the registry
-    and (for backfills) one materialised build covering every date needed."""
+    """What a sequence of daily runs shares: inputs, the report store and the registry."""
 
     spark: SparkSession
     installs: DataFrame
@@ -186,19 +186,40 @@ class RunContext:
     app: str
     language: str
     days: int = WINDOW_DAYS
-    prebuilt: DataFrame | None = None
-    prebuilt_range: tuple | None = None
-    log: list = field(default_factory=list)
-
-    def covers(self, start, end) -> bool:
-        """Whether the materialised build holds every install date in the range."""
-        return self.prebuilt is not None and self.prebuilt_range[0] <= as_date(start) and as_date(end) <= self.prebuilt_range[1]
 
     def reports(self, start, end) -> DataFrame:
-        start, end = as_date(start), as_date(end)
-        if self.covers(start, end):
-            return self.prebuilt.where(F.col("install_date").between(F.lit(start), F.lit(end)))
-        return build_reports(self.installs, self.logs, app=self.app, language=self.language, days=self.days, date_range=(start, end))
+        """Report rows of the install dates in ``[start, end]``, built from the logs."""
+        return build_reports(self.installs, self.logs, app=self.app, language=self.language, days=self.days,
+                             date_range=(as_date(start), as_date(end)))
+
+    def missing(self, dates: list[dt.date], run_date, job: str | None = None) -> list[dt.date]:
+        """Those dates whose slice is not stored, or was stored before its
+        labels were complete and before ``run_date``. With ``job``, a slice
+        must come from that job."""
+        stored = self.store.live_slices().where((F.col("app_name") == self.app) & (F.col("puzzle_language") == self.language))
+        if job:
+            stored = stored.where(F.col("job") == job)
+        complete = F.datediff("built_on", "install_date") > 2 * self.days
+        usable = stored.where(complete | (F.col("built_on") >= F.lit(as_date(run_date)))).select("install_date").distinct().collect()
+        return sorted(set(dates) - {r["install_date"] for r in usable})
+
+    def store_reports(self, dates: list[dt.date], run_date, job: str) -> None:
+        """Build the slices of the given dates in one pass over the logs and store them."""
+        if dates:
+            rows = self.reports(min(dates), max(dates)).where(F.col("install_date").isin(dates))
+            self.store.replace_slices(rows, [(d, self.app, self.language) for d in dates], built_on=run_date, job=job)
+
+    def training_rows(self, install_date, run_date) -> DataFrame:
+        """Stored rows of the cohorts before a date; what the store lacks is built first."""
+        start, end = training_window(install_date)
+        self.store_reports(self.missing(_days(start, end), run_date), run_date, "training_window")
+        return self.store.training_window(self.app, self.language, start, end)
+
+
+def _days(start, end) -> list[dt.date]:
+    """Every date from ``start`` to ``end``, both included."""
+    s = as_date(start)
+    return [s + dt.timedelta(days=k) for k in range((as_date(end) - s).days + 1)]
 
 
 def _predict(tree, rows: DataFrame) -> DataFrame:
@@ -209,19 +230,24 @@ def _predict(tree, rows: DataFrame) -> DataFrame:
     return rows.withColumn("retention_predict", tree_ops.predict_column(tree, prep_ops.report_features()))
 
 
-def daily_run(ctx: RunContext, install_date, run_date) -> tuple:
-    """Build, predict, score, gate, retrain if needed, store; returns the run row."""
+def daily_run(ctx: RunContext, install_date, run_date, *, built: DataFrame | None = None) -> tuple:
+    """Build, predict, score, gate, retrain if needed, store; returns the run row.
+
+    The date is built from the logs, so a rerun takes in corrected input,
+    unless its report rows are given as ``built``.
+    """
     d, r = as_date(install_date), as_date(run_date)
     stage = stage_of((r - d).days, ctx.days)
     if stage == "skip":
         return (d, stage, None, None, None, None, None)
-    # A slice of an already materialised build is read again as it is.
-    built = ctx.reports(d, d) if ctx.covers(d, d) else materialize(ctx.reports(d, d))
+    built = materialize(ctx.reports(d, d)) if built is None else built
+
+    def train():
+        trained = retrain(ctx.spark, ctx.training_rows(d, r), ctx.registry, app=ctx.app, language=ctx.language, install_date=d)
+        return trained[1] if trained else None
+
     current = ctx.registry.latest(ctx.app, ctx.language)
-    tree = current[1] if current else None
-    if tree is None:
-        trained = retrain(ctx.spark, ctx.reports(*training_window(d)), ctx.registry, app=ctx.app, language=ctx.language, install_date=d)
-        tree = trained[1] if trained else None
+    tree = current[1] if current else train()
     rows = _predict(tree, built)
     acc = fomr = gate = None
     retrained = False
@@ -231,11 +257,10 @@ def daily_run(ctx: RunContext, install_date, run_date) -> tuple:
             metric_ops.score_rates(metric_ops.confusion_counts(scored, [], "_actual", "retention_predict"))
         ).first()
         acc, fomr, gate = m["accuracy"], m["false_omission_rate"], m["gate_passed"]
-        if not gate:
-            trained = retrain(ctx.spark, ctx.reports(*training_window(d)), ctx.registry, app=ctx.app, language=ctx.language, install_date=d)
-            retrained = True
-            if trained:
-                rows = _predict(trained[1], built)
+        retrained = not gate
+        # A first model was trained on these very rows a moment ago.
+        if retrained and current:
+            rows = _predict(train() or tree, built)
     n = ctx.store.replace_slice(rows.select(*REPORT_COLUMNS), d, ctx.app, ctx.language, built_on=r, job="daily_run")
     return (d, stage, n, acc, fomr, gate, retrained)
 
@@ -250,35 +275,38 @@ def _context(spark, data_dir, root, app, language, *, seed=True, days=WINDOW_DAY
 def backfill(ctx: RunContext, start, end, run_date, *, progress_path: str | None = None) -> list[tuple]:
     """Daily runs for every date in ``[start, end]`` in ascending order.
 
-    Features for the range and its training windows are built in one pass and
-    materialised. With ``progress_path`` every finished date is recorded
-    under a key of the arguments, and a restart skips finished dates; a date
-    that was being written when the job stopped is rebuilt whole, because a
-    slice write replaces the partition.
+    The slices of the range, and those of its training windows that the store
+    lacks, are built in one pass over the logs and stored. With
+    ``progress_path`` every finished date is recorded under a key of the
+    arguments. A restart skips finished dates, takes the slices that the
+    stopped run had stored, and reads the logs only for what is still missing.
     """
-    s, e = as_date(start), as_date(end)
-    lo = s - dt.timedelta(days=TRAIN_DAYS)
-    ctx.prebuilt = materialize(build_reports(ctx.installs, ctx.logs, app=ctx.app, language=ctx.language, days=ctx.days, date_range=(lo, e)))
-    ctx.prebuilt_range = (lo, e)
-    key = hashlib.md5(f"{ctx.app}|{ctx.language}|{s}|{e}|{as_date(run_date)}".encode()).hexdigest()
-    done = set()
+    r = as_date(run_date)
+    key = hashlib.md5(f"{ctx.app}|{ctx.language}|{as_date(start)}|{as_date(end)}|{r}".encode()).hexdigest()
+    done = {}
     if progress_path:
-        done = {r["install_date"]: r for r in _read_progress(ctx.spark, progress_path).where(F.col("run_key") == key).collect()}
-    out = []
-    d = s
-    while d <= e:
+        done = {x["install_date"]: x for x in _read_progress(ctx.spark, progress_path).where(F.col("run_key") == key).collect()}
+    job = f"backfill {key if progress_path else uuid.uuid4().hex}"
+    due = [d for d in _days(start, end) if d not in done and stage_of((r - d).days, ctx.days) != "skip"]
+    if due:
+        before = [d for d in _days(due[0] - dt.timedelta(days=TRAIN_DAYS), due[-1]) if d not in due]
+        ctx.store_reports(sorted(ctx.missing(due, r, job) + ctx.missing(before, r)), r, job)
+    stored, out = ctx.store.read(), []
+    for d in _days(start, end):
         if d in done:
-            r = done[d]
-            out.append(tuple(r[c] for c in RUN_SCHEMA.fieldNames()))
+            row = tuple(done[d][c] for c in RUN_SCHEMA.fieldNames())
         else:
-            row = daily_run(ctx, d, run_date)
+            row = daily_run(ctx, d, r, built=stored.where(_slice_of(ctx, d)))
             if progress_path:
                 ctx.spark.createDataFrame([(key,) + row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(progress_path)
-            out.append(row)
-        d += dt.timedelta(days=1)
+        out.append(row)
     return out
 
 
+def _slice_of(ctx: RunContext, day: dt.date):
+    return (F.col("install_date") == F.lit(day)) & (F.col("app_name") == ctx.app) & (F.col("puzzle_language") == ctx.language)
+
+
 PROGRESS_SCHEMA = T.StructType([T.StructField("run_key", T.StringType())] + RUN_SCHEMA.fields)
 
 

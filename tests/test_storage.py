@@ -59,6 +59,55 @@ def test_merge_sets_only_matching_rows(spark, scratch_dir):
     assert sorted(map(tuple, store.read().collect())) == once
 
 
+def test_a_write_that_stops_before_it_takes_effect_changes_nothing(spark, scratch_dir, monkeypatch):
+    store = ReportStore(spark, os.path.join(scratch_dir, "report"))
+    d2 = D + dt.timedelta(days=1)
+    rows = _rows(spark, apps=("word_trek", "word_trek_hd"), dates=(D, d2)).cache()
+    store.replace_slices(rows, [])
+    before, held = sorted(map(tuple, store.read().collect())), store.read()
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    one = rows.where((F.col("install_date") == F.lit(D)) & (F.col("app_name") == "word_trek")).withColumn("level_max", F.lit(99))
+    with monkeypatch.context() as m:
+        m.setattr(store, "_commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.replace_slice(one, D, "word_trek", "En")
+    assert sorted(map(tuple, store.read().collect())) == before
+    # The same write again takes effect for its slice alone; a frame read earlier keeps its rows.
+    assert store.replace_slice(one, D, "word_trek", "En") == 1
+    assert sorted(r.level_max == 99 for r in store.read().collect()) == [False, False, False, True]
+    assert sorted(map(tuple, held.collect())) == before
+    assert store.superseded_versions() == []
+    store.replace_slice(one, D, "word_trek", "En")
+    assert len(store.superseded_versions()) == 1
+
+
+def test_appended_rows_stay_until_their_slice_is_replaced(spark, scratch_dir):
+    store = ReportStore(spark, os.path.join(scratch_dir, "report"))
+    rows = _rows(spark).cache()
+    store.append(rows)
+    store.replace_slices(rows, [])
+    store.append(rows)
+    store.append(rows.where(F.lit(False)))
+    assert store.read().count() == 2
+    store.replace_slice(rows, D, "word_trek", "En")
+    assert store.read().count() == 1
+
+
+def test_only_slices_in_force_are_opened(spark, scratch_dir):
+    store = ReportStore(spark, os.path.join(scratch_dir, "report"))
+    dates = [D + dt.timedelta(days=k) for k in range(4)]
+    rows = _rows(spark, dates=dates).cache()
+    store.replace_slices(rows, [])
+    store.replace_slice(rows.where(F.col("install_date") == F.lit(D)), D, "word_trek", "En")
+    files = store.read().select(F.input_file_name().alias("f")).distinct().count()
+    assert files == 4
+    plan = store.read().where(F.col("install_date") == F.lit(D))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "Filter (" not in plan and "Exchange" not in plan
+
+
 def test_registry_latest_and_as_of(spark, scratch_dir):
     reg = ModelRegistry(spark, scratch_dir)
     assert reg.latest("word_trek", "En") is None
@@ -153,3 +202,47 @@ def test_backfill_stores_each_built_date_once_and_resumes(spark, odd, scratch_di
     again = pipeline.backfill(pipeline._context(spark, odd, scratch_dir, "word_trek", "En"), start, end, run, progress_path=progress)
     assert again == runs
     assert ctx.registry.entries().count() == entries
+
+
+def test_a_restarted_backfill_builds_no_date_that_is_stored(spark, odd, scratch_dir, monkeypatch):
+    from retainlab.plans import pipeline
+
+    start, end, run = dt.date(2026, 3, 16), dt.date(2026, 3, 21), dt.date(2026, 3, 28)
+    progress = os.path.join(scratch_dir, "progress")
+    ctx = pipeline._context(spark, odd, scratch_dir, "word_trek", "En")
+    commit = ctx.store._commit
+
+    def stopping(version, slices, built_on, job, **options):
+        if job == "daily_run" and min(slices)[0] > start + dt.timedelta(days=1):
+            raise RuntimeError("stopped")
+        commit(version, slices, built_on, job, **options)
+
+    monkeypatch.setattr(ctx.store, "_commit", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        pipeline.backfill(ctx, start, end, run, progress_path=progress)
+    built = []
+    monkeypatch.setattr(pipeline, "build_reports", lambda *a, date_range, **k: built.append(date_range))
+    again = pipeline._context(spark, odd, scratch_dir, "word_trek", "En")
+    runs = pipeline.backfill(again, start, end, run, progress_path=progress)
+    assert built == []
+    assert [r[1] for r in runs] == ["predict"] * 5 + ["skip"]
+    stored = again.store.read().where(F.col("install_date") >= F.lit(start))
+    assert {r[0]: r[2] for r in runs if r[2]} == {r["install_date"]: r["count"] for r in stored.groupBy("install_date").count().collect()}
+    assert stored.where("retention_predict is null").isEmpty()
+    # On a later day only cohorts whose labels were still open are built anew.
+    late = run + dt.timedelta(days=1)
+    first = start - dt.timedelta(days=56)
+    assert again.missing(pipeline._days(first, end), late) == pipeline._days(run - dt.timedelta(days=14), end)
+
+
+def test_a_first_model_is_trained_once_on_stored_rows(spark, odd, scratch_dir, monkeypatch):
+    from retainlab.plans import pipeline
+
+    ctx = pipeline._context(spark, odd, scratch_dir, "word_trek", "En", seed=False)
+    day, calls, real = dt.date(2026, 4, 10), [], pipeline.retrain
+    monkeypatch.setattr(pipeline, "retrain", lambda *a, **k: calls.append(a[1].inputFiles()) or real(*a, **k))
+    row = pipeline.daily_run(ctx, day, day + dt.timedelta(days=20))
+    assert row[1] == "score" and len(calls) == 1
+    assert calls[0] and all(ctx.store.path in f for f in calls[0])
+    assert ctx.registry.entries().count() == 1
+    assert pipeline.daily_run(ctx, day, day + dt.timedelta(days=3)) == (day, "skip", None, None, None, None, None)
