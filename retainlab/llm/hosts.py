@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 DAMPING = 0.85
 TOLERANCE = 0.001
 ROUNDS_STORED = 4
+# Every round runs a task for so many edges, since a small graph in many tasks is mostly shuffle files.
+EDGES_PER_TASK = 200_000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]*)"""
 
@@ -70,16 +72,18 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, dam
     # An edge without weight leads from each host to itself and keeps what it holds.
     hosts = edges.select("kind", "source").union(edges.select("kind", "target")).union(seeds.select("kind", "host")).distinct()
     steps = edges.select("kind", "source", "target", "weight").union(hosts.select("kind", "source", "source", F.lit(None).cast("double"))).checkpoint()
+    tasks = 1 + steps.count() // EDGES_PER_TASK
+    steps = steps.coalesce(tasks)
     totals = {r["kind"]: r["total"] for r in seeds.groupBy("kind").agg(F.sum("mass").alias("total")).collect()}
     start = F.col("mass") * (1 - damping)
-    state = seeds.select("kind", "host", start.alias("moving"), start.alias("mass"))
+    state = seeds.select("kind", "host", start.alias("moving"), start.alias("mass")).coalesce(tasks)
     moved = F.col("moving") * F.col("weight") * damping
     while True:
         for _ in range(ROUNDS_STORED):
             state = state.withColumnRenamed("host", "source").join(steps, ["kind", "source"]).select(
                 "kind", F.col("target").alias("host"), F.coalesce(moved, F.lit(0.0)).alias("moving"), F.coalesce(moved, "mass").alias("mass")
-            ).groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("mass").alias("mass"))
-        state = state.checkpoint()
+            ).coalesce(tasks).groupBy("kind", "host").agg(F.sum("moving").alias("moving"), F.sum("mass").alias("mass"))
+        state = state.coalesce(tasks).checkpoint()
         left = state.groupBy("kind").agg((F.sum("moving") * damping / (1 - damping)).alias("left")).collect()
         if all(r["left"] <= tolerance * totals[r["kind"]] for r in left):
             return state.where("mass > 0").select("kind", "host", "mass")
