@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .blocks import Texts, find_words, hash_words, map_texts, per_text, text_blocks
+from .frequent import most_frequent
 from .logistic import sigmoid
 
 OWN_CLASS = 255
@@ -141,7 +142,7 @@ def train(pairs: np.ndarray, steps: int = 400, rate: float = 0.05, seed: int = 7
 def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Counts and trains over every text of ``docs``; null and empty texts count as an end alone."""
     counts = count_words(docs, text).checkpoint()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+    head = most_frequent(counts, "word", HEAD).toPandas()
     groups = counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
     texts = docs.count()
     classes = np.where(np.arange(len(head)) < OWN_CLASS, 1 + np.arange(len(head)), 1 + OWN_CLASS + head["shape"].to_numpy(int))

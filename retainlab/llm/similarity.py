@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from .blocks import Texts, find_words, hash_words, map_texts, mix, shingle_sets, text_blocks
 from .components import connected_components
+from .frequent import most_frequent
 
 FREQUENT = 1 << 17
 BLOCK_SETS, BLOCK_NGRAMS = 500, 1_000_000
@@ -58,8 +59,8 @@ def frequent_ngrams(docs: DataFrame, words: int, most: int = FREQUENT) -> np.nda
                 n = np.diff(np.append(first, len(every)))
                 yield pa.RecordBatch.from_arrays([pa.array(every[first][n > 1].view(np.int64)), pa.array(n[n > 1])], names=["ngram", "n"])
 
-    top = docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ngram").limit(most)
-    return top.toPandas()["ngram"].to_numpy(np.int64).view(np.uint64)[::-1]
+    counts = docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).checkpoint()
+    return most_frequent(counts, "ngram", most).toPandas()["ngram"].to_numpy(np.int64).view(np.uint64)[::-1]
 
 
 class NgramOrder:

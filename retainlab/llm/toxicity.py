@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .blocks import LOWER_KEYS, SPACE, Texts, find_words, hash_words, map_texts, per_text, prefix_hashes, span_hashes, text_blocks, without_marks
+from .frequent import most_frequent
 from .labelled import feature_rows, sample_labels
 from .logistic import base_rate, fit_weights, held_out_scale, sigmoid
 
@@ -90,7 +91,7 @@ def fit_letters(docs: DataFrame, text: str = "text") -> Spelling:
     counts = counts.reshape(27, 27, 27)
     words = seen.where("word is not null")
     total = words.agg(F.sum("n")).first()[0]
-    frequent = {r["word"]: math.log10(r["n"] / total) for r in words.orderBy(F.desc("n"), "word").limit(WORDS).collect()}
+    frequent = {r["word"]: math.log10(r["n"] / total) for r in most_frequent(words, "word", WORDS).collect()}
     return Spelling(np.log10(counts / counts.sum(2, keepdims=True)).astype(np.float32), frequent)
 
 
