@@ -7,6 +7,9 @@ round half to even at four decimals.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,25 +98,28 @@ def auc_from_counts(per_score: DataFrame, group_by: list[str], score: str) -> Da
     )
 
 
-def approx_roc_auc(scored: DataFrame, group_by: list[str], score: str, label: str, *, bins: int = 2048) -> DataFrame:
-    """ROC AUC from binned score counts.
+def approx_roc_auc(scored: DataFrame, group_by: list[str], score: str, label: str, *, bins: int = 256) -> DataFrame:
+    """ROC AUC per group from binned score counts, within ``1 / bins`` (and the sketch's error) of the exact value.
 
-    Bin edges are approximate quantiles of the score over all rows (one
-    mergeable sketch, combined map-side; only the ``bins`` edges reach the
-    driver). Rows are bucketed by binary search in the JVM. Pairs within one
-    bin count one half, so the error is at most half the share of
-    positive-negative pairs that share a bin.
+    Each group has its own bin edges, approximate quantiles of its scores from
+    a mergeable sketch, so a small group is binned as finely as a large one.
+    A score that is an edge has a bin of its own, so frequent scores are compared
+    exactly. Pairs within one bin count one half. The more frequent class has at
+    least half of the rows, so at most ``2 / bins`` of the pairs share a bin of
+    different scores. Rows without a score are left out.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    x = F.col(score).cast("double")
-    qs = [i / bins for i in range(1, bins)]
-    edges = scored.agg(F.percentile_approx(x, qs, 10 * bins).alias("e")).first()["e"] or []
-    splits = [float("-inf")] + sorted({float(v) for v in edges}) + [float("inf")]
-    with_x = scored.withColumn("_score", x).where(F.col("_score").isNotNull())
-    binned = Bucketizer(splits=splits, inputCol="_score", outputCol="bin").transform(with_x)
-    per_bin = binned.groupBy(*group_by, "bin").agg(
-        count_if(F.col(label) == 1).alias("pos"),
-        count_if(F.col(label) == 0).alias("neg"),
+    x = F.col("_score")
+    rows = scored.select(*group_by, F.col(score).cast("double").alias("_score"), F.col(label).alias("_label")).where(x.isNotNull())
+    shares = [i / bins for i in range(1, bins)]
+    edges = rows.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group_by]).agg(F.percentile_approx(x, shares, 10 * bins).alias("_edges"))
+    same_group = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_by])
+    # Binary search: how many edges are below the score.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bins.bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get("_edges", at + step - 1) < x, step).otherwise(0))
+    binned = rows.join(edges, same_group).withColumn("_below", below)
+    on_edge = F.coalesce((F.get("_edges", F.col("_below")) == x).cast("int"), F.lit(0))
+    per_bin = binned.groupBy(*group_by, (2 * F.col("_below") + on_edge).alias("bin")).agg(
+        count_if(F.col("_label") == 1).alias("pos"),
+        count_if(F.col("_label") == 0).alias("neg"),
     )
     return auc_from_counts(per_bin, group_by, "bin")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from retainlab.operators import tree as tree_ops
 from retainlab.operators.metrics import auc_from_counts
+from retainlab.session import materialize
 
 SEED = 42
 TEST_SHARE = 0.25
@@ -26,8 +27,6 @@ N_FOLDS = 5
 # Depths 4..11 against leaf caps 80, 90, ..., 150: 64 candidates.
 GRID_DEPTHS = list(range(4, 12))
 GRID_LEAF_CAPS = list(range(80, 151, 10))
-# Rows are ranked within this many hash ranges per label before folds are dealt.
-FOLD_RANGES = 1 << 16
 
 
 def key_hash(key_cols: list[str], seed: int, salt: str) -> Column:
@@ -44,26 +43,27 @@ def train_test_split(rows: DataFrame, key_cols: list[str], *, seed: int = SEED,
 def stratified_folds(rows: DataFrame, key_cols: list[str], *, label: str = "label", seed: int = SEED, n_folds: int = N_FOLDS) -> DataFrame:
     """Adds ``fold`` so that within each label the fold sizes differ by at most one.
 
-    Rows are ordered by a key hash within each label; the i-th row gets fold
-    ``i mod n_folds``. The order is computed per hash range with
-    offsets from the ranges' sizes, so no window holds a whole class.
+    Rows are sorted by label and key hash over all partitions; the i-th row of
+    a label gets fold ``i mod n_folds``. A row's number is its place in its
+    partition plus the label's rows in the partitions before, so no task sorts
+    a whole class, and the ranges follow the data.
     """
-    h = key_hash(key_cols, seed, "fold")
-    r = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(FOLD_RANGES)))
-    sizes = r.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    offs = sizes.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(label, "_b", "_off")
-    within = Window.partitionBy(label, "_b").orderBy("_h", *key_cols)
+    order = [label, "_hash", *key_cols]
+    placed = materialize(
+        rows.withColumn("_hash", key_hash(key_cols, seed, "fold"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_part", F.spark_partition_id())
+    )
+    parts = placed.groupBy(label, "_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy(label).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each label and partition.
+    starts = parts.select(label, "_part", (F.coalesce(earlier, F.lit(0)) - F.col("_first")).alias("_start"))
     return (
-        r.join(offs, [label, "_b"], "inner")
-        .withColumn("_i", F.col("_off") + F.row_number().over(within) - 1)
-        .withColumn("fold", F.pmod(F.col("_i"), F.lit(n_folds)).cast("int"))
-        .drop("_h", "_b", "_off", "_i")
+        placed.join(F.broadcast(starts), [label, "_part"])
+        .withColumn("fold", F.pmod(F.col("_place") + F.col("_start"), F.lit(n_folds)).cast("int"))
+        .select(*rows.columns, "fold")
     )
 
 

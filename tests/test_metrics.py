@@ -54,6 +54,23 @@ def test_binned_auc_within_stated_error(spark, sf001):
             assert abs(a.auc - auc) <= 0.01
 
 
+def test_binned_auc_of_groups_with_scores_far_apart(spark):
+    """A small group whose scores all lie between two scores of a large one, and a group without a name."""
+    rnd = random.Random(4)
+    rows = [("large", float(rnd.randrange(10**6)), rnd.randint(0, 1)) for _ in range(6000)]
+    # Most players of this group have one score, and the few who return lie just below it.
+    rows += [("lopsided", 200.0, 0)] * 3000 + [("lopsided", 199.0 - k, 1) for k in range(5)] + [("lopsided", float(k), 0) for k in range(190)]
+    for g in ("small", None):
+        rows += [(g, 500_000 + y / 4 + rnd.random() / 2, y) for y in (rnd.randint(0, 1) for _ in range(1500))]
+    df = spark.createDataFrame([*rows, ("small", None, 1)], "g string, s double, y int")
+    exact = {r.g: r for r in metrics.roc_auc(df.where("s is not null"), ["g"], "s", "y").collect()}
+    found = {r.g: r for r in metrics.approx_roc_auc(df, ["g"], "s", "y").collect()}
+    assert found.keys() == exact.keys() == {"large", "lopsided", "small", None}
+    for g, r in found.items():
+        assert (r.positives, r.negatives) == (exact[g].positives, exact[g].negatives)
+        assert abs(r.auc - exact[g].auc) <= 1 / 256
+
+
 def test_quantile_cut_points_within_rank_error(spark, sf001):
     bins = modeling.feature_quantile_bins_job(spark, sf001).collect()
     rows = modeling.model_rows(modeling.training_reports(spark, sf001)).select("features").collect()

@@ -151,6 +151,29 @@ def test_split_and_folds_ignore_partitioning(spark):
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_fold_sizes_for_any_number_of_ranges(spark):
+    rows = spark.range(0, 1003).select((F.col("id") % 400).alias("user_id"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for ranges in ("1", "3", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            found.append(tuning.stratified_folds(rows, ["user_id"]).groupBy("label", "fold").count().collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for counts in found:
+        assert sum(r["count"] for r in counts) == 1003
+        for label in (0, 1):
+            sizes = [r["count"] for r in counts if r["label"] == label]
+            assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_fit_report_compares_both_splits(spark):
+    rows = [("train", 1.0, 0), ("train", 6.0, 1), ("train", 6.0, 0), ("train", 2.0, 0), ("test", 1.0, 1), ("test", 7.0, 1)]
+    made = spark.createDataFrame([(s, [0.0, x, 0.0, 0.0, 0.0, 0.0, 0.0], y) for s, x, y in rows], "split string, features array<double>, label int")
+    assert tuple(tuning.fit_report(tree_ops.BOOTSTRAP_TREE, made).first()) == (0.75, 0.5, 0.25)
+    assert tuple(tuning.fit_report(tree_ops.BOOTSTRAP_TREE, made.where("split = 'train'")).first()) == (0.75, None, None)
+
+
 def test_grid_search_laws(spark):
     rnd = random.Random(5)
     X = [[rnd.randint(0, 8), rnd.randint(0, 8), rnd.randint(0, 3)] for _ in range(300)]
