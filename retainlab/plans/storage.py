@@ -140,7 +140,7 @@ class ReportStore:
         in_slice = (F.col("install_date") == F.lit(d)) & (F.col("app_name") == app) & (F.col("puzzle_language") == language)
         # Checked while writing: a row of another slice fails the job.
         refused = F.raise_error(F.lit(f"row outside the slice {d}, {app!r}, {language!r}"))
-        checked = rows.withColumn("install_date", F.when(in_slice, F.col("install_date")).otherwise(refused))
+        checked = rows.where(F.when(~F.coalesce(in_slice, F.lit(False)), refused).isNull())
         return sum(self.replace_slices(checked, [(d, app, language)], built_on=built_on, job=job).values())
 
     def replace_slices(self, rows: DataFrame, slices: list[tuple], *, built_on=None, job: str = "build") -> dict[tuple, int]:
